@@ -39,9 +39,10 @@ def fact_rows(staged: DataFrame) -> DataFrame:
     return loaded_rows(converted_events(staged), FACT_USER_EVENTS)
 
 
-def fact_rejects(staged: DataFrame) -> DataFrame:
-    """The staged rows set aside, with the names of the failing columns."""
-    return rejected_rows(converted_events(staged)).select(
+def fact_rejects_of(converted: DataFrame) -> DataFrame:
+    """The rejects of a ``converted_events`` result: the staged event id, the
+    raw date texts and the names of the failing columns."""
+    return rejected_rows(converted).select(
         F.col("source_event_id").cast("bigint").alias("event_id"),
         F.col("source_invoice_date").cast("string").alias("invoice_date"),
         F.col("source_event_date").cast("string").alias("event_date"),
@@ -49,6 +50,11 @@ def fact_rejects(staged: DataFrame) -> DataFrame:
     )
 
 
+def fact_rejects(staged: DataFrame) -> DataFrame:
+    """The staged rows set aside, with the names of the failing columns."""
+    return fact_rejects_of(converted_events(staged))
+
+
 def ensure_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
     """Create the namespace if absent (at ``location`` when given)."""
     where = f" LOCATION '{location}'" if location else ""
@@ -82,16 +88,7 @@ def load_fact(spark: SparkSession, staged: DataFrame, namespace: str) -> dict[st
     materialising the converted rows in between."""
     converted = converted_events(staged)
     replace_table(loaded_rows(converted, FACT_USER_EVENTS), namespace, FACT_TABLE)
-    replace_table(
-        rejected_rows(converted).select(
-            F.col("source_event_id").cast("bigint").alias("event_id"),
-            F.col("source_invoice_date").cast("string").alias("invoice_date"),
-            F.col("source_event_date").cast("string").alias("event_date"),
-            F.col(FAILED).alias("failed_columns"),
-        ),
-        namespace,
-        REJECT_TABLE,
-    )
+    replace_table(fact_rejects_of(converted), namespace, REJECT_TABLE)
     loaded = spark.table(qualified(namespace, FACT_TABLE)).count()
     rejected = spark.table(qualified(namespace, REJECT_TABLE)).count()
     return {"loaded": loaded, "rejected": rejected}
@@ -166,6 +163,7 @@ __all__ = [
     "create_typed_table",
     "ensure_namespace",
     "fact_rejects",
+    "fact_rejects_of",
     "fact_rows",
     "inspect_table",
     "load_fact",
