@@ -167,11 +167,38 @@ __all__ = [
     "fact_rows",
     "inspect_table",
     "load_fact",
+    "load_fact_folders",
     "load_fact_via_staging",
     "merge_by_key",
     "merge_into_table",
     "preview",
     "qualified",
+    "read_by_name",
     "replace_table",
     "row_count",
 ]
+
+
+def read_by_name(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Rows of several staged folders, each converted to the fact layout by
+    name on its own, so folders written with different column spellings,
+    orders or types load together. The result carries ``failed_columns``
+    and the raw columns reject reports need."""
+    if not folders:
+        raise ValueError("no staged folders given")
+    parts = [converted_events(spark.read.parquet(f)) for f in folders]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def load_fact_folders(spark: SparkSession, folders: list[str], namespace: str) -> dict[str, int]:
+    """``load_fact`` over several staged folders whose layouts may differ."""
+    converted = read_by_name(spark, folders)
+    replace_table(loaded_rows(converted, FACT_USER_EVENTS), namespace, FACT_TABLE)
+    replace_table(fact_rejects_of(converted), namespace, REJECT_TABLE)
+    return {
+        "loaded": spark.table(qualified(namespace, FACT_TABLE)).count(),
+        "rejected": spark.table(qualified(namespace, REJECT_TABLE)).count(),
+    }
