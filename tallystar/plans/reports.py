@@ -231,25 +231,36 @@ def active_users_by_month(fact: DataFrame) -> DataFrame:
     )
 
 
-# Relative standard deviation asked of the distinct-count sketches; estimates
-# then fall well inside a 5% relative error.
-SKETCH_RSD = 0.01
+# Size of the distinct-count sketches, as log2 of the register count. Small
+# groups keep a list of 26-bit hashes, which is exact up to rare collisions;
+# groups past about 1,500 distinct values switch to 2**14 registers, a relative
+# standard error near 0.8%, so estimates fall well inside a 5% error.
+SKETCH_LG_K = 14
 
 
-def approx_active_users_by_month(fact: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    """Distinct buying users per month estimated with a HyperLogLog++ sketch,
-    which merges fixed-size partial sketches instead of shuffling user ids."""
+def _distinct_estimate(column: str, lg_k: int) -> F.Column:
+    """Estimated distinct non-null values of ``column`` from a mergeable
+    HyperLogLog sketch: each task builds a sketch per group and only the
+    sketches are shuffled, never the values themselves."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k)).cast("double")
+
+
+def approx_active_users_by_month(fact: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Distinct buying users per month, estimated from sketches."""
     return (
         dated(fact)
         .where(F.col("user_id").isNotNull())
         .groupBy(F.year("event_date").alias("year"), F.month("event_date").alias("month"))
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate"))
+        .agg(_distinct_estimate("user_id", lg_k).alias("users_estimate"))
     )
 
 
-def approx_orders_per_track(fact: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    """Distinct orders per track estimated with a HyperLogLog++ sketch."""
-    return fact.groupBy("track_id").agg(F.approx_count_distinct("invoice_id", rsd).cast("double").alias("orders_estimate"))
+def approx_orders_per_track(fact: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Distinct orders per track estimated from sketches; a track whose
+    invoice ids are all null estimates 0."""
+    return fact.groupBy("track_id").agg(
+        F.coalesce(_distinct_estimate("invoice_id", lg_k), F.lit(0.0)).alias("orders_estimate")
+    )
 
 
 def trial_users_by_country(dim_user: DataFrame) -> DataFrame:
