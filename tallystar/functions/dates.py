@@ -18,9 +18,15 @@ DATETIME_SPACE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(
 DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+# The characters trimmed from date text: space, tab, line feed, vertical tab,
+# form feed and carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def trim_space(c: Column) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (spaces, tabs, line breaks).
+    ``btrim`` with an explicit set stays in generated code, unlike a regex."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def parse_datetime_text(c: Column, allow_t_separator: bool = True) -> Column:

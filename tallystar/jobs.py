@@ -23,7 +23,7 @@ from tallystar.operators import joins, quality
 from tallystar.plans import curate, dimensions, fact as factmod, refresh, reports
 from tallystar.session import scratch_dir
 from tallystar.sources import catalog, lake
-from tallystar.sources.tables import OPERATIONAL_TABLES, STAGED_EVENTS, read_table, table_path
+from tallystar.sources.tables import OPERATIONAL_TABLES, STAGED_EVENTS, read_table, spread, table_path
 
 # The run date the jobs stamp on what they write when none is given.
 DEFAULT_RUN_DATE = _dt.date(2026, 7, 1)
@@ -160,7 +160,7 @@ def load_fact_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the fact (and its reject table) from the staged extract and
     return the stored fact."""
     ns = _star_namespace(spark)
-    staged = lake.scan_prefix(spark, table_path(data_dir, STAGED_EVENTS))
+    staged = spread(lake.scan_prefix(spark, table_path(data_dir, STAGED_EVENTS)))
     factmod.load_fact(spark, staged, ns)
     return spark.table(factmod.qualified(ns, factmod.FACT_TABLE))
 

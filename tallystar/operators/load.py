@@ -32,6 +32,7 @@ from pyspark.sql.types import (
 from tallystar.functions.dates import parse_date_text, parse_datetime_text, trim_space
 
 FAILED = "failed_columns"
+CLEAN = "converted_cleanly"
 
 _INTEGRAL = (ByteType, ShortType, IntegerType, LongType)
 _FRACTIONAL = (FloatType, DoubleType, DecimalType)
@@ -89,15 +90,19 @@ def convert(c: Column, source: DataType, target: DataType) -> Column:
 def convert_by_name(df: DataFrame, target: StructType, keep_source: list[str] | None = None) -> DataFrame:
     """Project ``df`` onto ``target`` by name.
 
-    Returns the target's columns, converted, followed by ``failed_columns``:
-    the sorted lower-case names of target columns whose non-null source value
-    failed to convert (empty for a clean row). Source columns listed in
-    ``keep_source`` (matched ignoring case) ride along as ``source_<name>``
-    for reject reports."""
+    Returns the target's columns, converted, then ``converted_cleanly`` (true
+    when no value failed) and ``failed_columns``: the sorted lower-case names
+    of target columns whose non-null source value failed to convert (empty
+    for a clean row). Source columns listed in ``keep_source`` (matched
+    ignoring case) ride along as ``source_<name>`` for reject reports.
+
+    Both markers are plain boolean and array concatenation expressions, so
+    the projection stays in generated code; a reader of only the loaded rows
+    never builds the array."""
     mapping = match_by_name(df.schema, target)
     types = {f.name: f.dataType for f in df.schema.fields}
     out: list[Column] = []
-    failures: list[Column] = []
+    failures: list[tuple[str, Column]] = []
     for f in target.fields:
         src = mapping[f.name]
         if src is None:
@@ -107,22 +112,30 @@ def convert_by_name(df: DataFrame, target: StructType, keep_source: list[str] |
         value = convert(raw, types[src], f.dataType)
         out.append(value.alias(f.name))
         if types[src] != f.dataType:
-            failures.append(F.when(raw.isNotNull() & value.isNull(), F.lit(f.name.lower())))
-    failed = F.array_sort(F.filter(F.array(*failures), lambda x: x.isNotNull())) if failures else F.array().cast("array<string>")
+            failures.append((f.name.lower(), raw.isNotNull() & value.isNull()))
+    failures.sort(key=lambda item: item[0])
+    clean = F.lit(True)
+    for _, failed in failures:
+        clean = clean & ~failed
+    empty = F.array().cast("array<string>")
+    if failures:
+        failed_names = F.concat(*[F.when(cond, F.array(F.lit(name))).otherwise(empty) for name, cond in failures])
+    else:
+        failed_names = empty
     extra: list[Column] = []
     if keep_source:
         lower = {n.lower(): n for n in types}
         for name in keep_source:
             src = lower.get(name.lower())
             extra.append((F.col(f"`{src}`") if src else F.lit(None)).alias(f"source_{name}"))
-    return df.select(*out, failed.alias(FAILED), *extra)
+    return df.select(*out, clean.alias(CLEAN), failed_names.alias(FAILED), *extra)
 
 
 def loaded_rows(converted: DataFrame, target: StructType) -> DataFrame:
     """The rows of a ``convert_by_name`` result that converted cleanly."""
-    return converted.where(F.size(FAILED) == 0).select(*[f.name for f in target.fields])
+    return converted.where(F.col(CLEAN)).select(*[f.name for f in target.fields])
 
 
 def rejected_rows(converted: DataFrame) -> DataFrame:
     """The rows of a ``convert_by_name`` result that failed to convert."""
-    return converted.where(F.size(FAILED) > 0)
+    return converted.where(~F.col(CLEAN))

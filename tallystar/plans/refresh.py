@@ -27,6 +27,7 @@ from tallystar.plans.curate import DEFAULT_TRIAL_THRESHOLD, SOURCES, user_events
 from tallystar.plans.fact import FACT_TABLE, ensure_namespace, load_fact, qualified, replace_table
 from tallystar.sources.catalog import read_source_table, source_table_names
 from tallystar.sources.lake import CLEANED, RAW, read_snapshot, run_date_text, write_snapshot
+from tallystar.sources.tables import spread
 
 SILVER_DATASET = "user_events"
 
@@ -63,7 +64,7 @@ def land_source_snapshot(spark: SparkSession, source_namespace: str, lake_root:
 
 def bronze_sources(spark: SparkSession, lake_root: str, run_date) -> dict[str, DataFrame]:
     """The six tables the curated build reads, from one bronze date."""
-    return {name: read_snapshot(spark, lake_root, RAW, name, run_date) for name in SOURCES}
+    return {name: spread(read_snapshot(spark, lake_root, RAW, name, run_date)) for name in SOURCES}
 
 
 def build_silver(spark: SparkSession, lake_root: str, run_date, trial_threshold: float = DEFAULT_TRIAL_THRESHOLD) -> str:
