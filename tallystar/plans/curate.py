@@ -27,6 +27,7 @@ from tallystar.functions.keys import composite_key, line_amount, threshold_flag,
 from tallystar.functions.money import MONEY_PRECISION, MONEY_SCALE, money
 from tallystar.operators.joins import invoices_with_customer, lookup, tracks_with_artist
 from tallystar.schemas import USER_EVENTS
+from tallystar.session import scratch_dir
 
 DEFAULT_TRIAL_THRESHOLD = 5.0
 PURCHASE = "purchase"
@@ -133,12 +134,26 @@ def _trial(user: Column, spend: Column, threshold: float) -> Column:
     return threshold_flag(user, spend, threshold)
 
 
-def user_events(sources: dict[str, DataFrame], trial_threshold: float = DEFAULT_TRIAL_THRESHOLD) -> DataFrame:
-    """The sixteen-column curated table from the six source tables."""
+def user_events(
+    sources: dict[str, DataFrame], trial_threshold: float = DEFAULT_TRIAL_THRESHOLD, materialize: bool = True
+) -> DataFrame:
+    """The sixteen-column curated table from the six source tables.
+
+    The flag needs the joined rows twice, once per row and once summed per
+    user. With ``materialize`` the joined rows are computed once and written
+    as Parquet to a new folder below ``spark.checkpoint.dir`` (shared by all
+    executors), so the five lookups and their shuffles of the line table run
+    once, and a lost executor recomputes nothing upstream of them; without it
+    Spark plans both uses from the sources."""
     missing = [name for name in SOURCES if name not in sources]
     if missing:
         raise MissingSourceError(f"source tables missing: {missing}")
     events = _events_without_flag(sources)
+    if materialize:
+        spark = events.sparkSession
+        folder = scratch_dir(spark, "joined-events")
+        events.write.parquet(folder)
+        events = spark.read.parquet(folder)
     spend = lifetime_spend_by_user(events).where(F.col("user_id").isNotNull())
     flagged = events.join(spend, "user_id", "left").withColumn(
         "is_trial_user", _trial(F.col("user_id"), F.col("lifetime_spend"), trial_threshold)
