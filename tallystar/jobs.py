@@ -354,3 +354,14 @@ def stream_customer_spend(spark: SparkSession, data_dir: str, trial_threshold: f
         scratch_dir(spark, "stream-customers"),
         trial_threshold,
     )
+
+
+# Reports beyond the modelled star
+
+
+def revenue_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.revenue_by_genre(_fact(spark, data_dir), _t(spark, data_dir, "track"), _t(spark, data_dir, "genre"))
+
+
+def refunds_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.refunds_by_month(_fact(spark, data_dir))

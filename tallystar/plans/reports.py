@@ -332,3 +332,40 @@ def revenue_reconciliation(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def revenue_by_genre(fact: DataFrame, track: DataFrame, genre: DataFrame) -> DataFrame:
+    """Revenue, events and distinct tracks sold per catalog genre.
+
+    The fact carries no genre, so each fact row takes its track's GenreId from
+    the catalog (left lookup: a track missing from the catalog, or one
+    without a genre, falls in the null genre). The fact is first summed per
+    track, combined map-side, so the lookup joins one row per track sold, and
+    the best-selling track is one partial sum per task, not a hot join key."""
+    per_track = fact.groupBy("track_id").agg(_money_sum().alias("revenue"), F.count(F.lit(1)).alias("events"))
+    genres = (
+        track.select(F.col("TrackId").alias("track_id"), F.col("GenreId").alias("genre_id"))
+        .join(genre.select(F.col("GenreId").alias("genre_id"), F.col("Name").alias("genre_name")), "genre_id", "left")
+    )
+    joined = per_track.join(genres, "track_id", "left")
+    out = joined.groupBy("genre_id", "genre_name").agg(
+        F.sum("revenue").alias("revenue"),
+        F.sum("events").alias("events"),
+        F.count("track_id").alias("tracks"),
+    )
+    return out.select(
+        "genre_id", "genre_name", _to_double("revenue").alias("revenue"), F.col("events").cast("bigint"), "tracks"
+    ).orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("genre_id"))
+
+
+def refunds_by_month(fact: DataFrame) -> DataFrame:
+    """Refund lines (negative quantity) per calendar month: how many, the
+    amount they take back (a negative sum) and the orders and users involved."""
+    refunds = dated(fact).where(F.col("quantity") < 0)
+    out = refunds.groupBy(F.year("event_date").alias("year"), F.month("event_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("refund_lines"),
+        _money_sum().alias("refunded"),
+        F.count_distinct("invoice_id").alias("orders"),
+        F.count_distinct("user_id").alias("users"),
+    )
+    return out.select("year", "month", "refund_lines", _to_double("refunded").alias("refunded_amount"), "orders", "users")
