@@ -239,7 +239,8 @@ def monthly_track_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_tracks_per_month(spark: SparkSession, data_dir: str, k: int = reports.DEFAULT_K) -> DataFrame:
-    return reports.top_tracks_per_month(monthly_track_revenue(spark, data_dir), k)
+    f = _fact(spark, data_dir)
+    return reports.top_tracks_per_month(reports.monthly_track_revenue_rows(f, dimensions.dim_track(f)), k)
 
 
 def daily_revenue_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,7 +310,7 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         dt,
         reports.revenue_by_month_country(f, du),
         reports.weekend_revenue(f),
-        reports.monthly_track_revenue(f, dt),
+        reports.monthly_track_revenue_rows(f, dt),
     )
 
 

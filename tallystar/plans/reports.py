@@ -91,8 +91,9 @@ def top_tracks(dim_track: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     )
 
 
-def monthly_track_revenue(fact: DataFrame, dim_track: DataFrame) -> DataFrame:
-    """Revenue of every track sold in each month, with no limit.
+def monthly_track_revenue_rows(fact: DataFrame, dim_track: DataFrame) -> DataFrame:
+    """The rows of ``monthly_track_revenue`` without its ordering, for plans
+    that rank or aggregate them further and need no global sort.
 
     The fact joins the track dimension on ``track_id`` alone, so a fact row
     counts once per dimension row of its track. The fact is summed per track
@@ -105,13 +106,20 @@ def monthly_track_revenue(fact: DataFrame, dim_track: DataFrame) -> DataFrame:
         .agg(_money_sum().alias("revenue"))
     )
     listings = dim_track.where(F.col("track_id").isNotNull()).groupBy("track_id").agg(F.count(F.lit(1)).alias("listings"))
-    out = monthly.join(listings, "track_id").select(
+    return monthly.join(listings, "track_id").select(
         "year",
         "month",
         "track_id",
         (F.col("revenue") * F.col("listings").cast("decimal(20,0)")).cast("double").alias("revenue"),
     )
-    return out.orderBy("year", "month", F.desc_nulls_last("revenue"), F.asc_nulls_last("track_id"))
+
+
+def monthly_track_revenue(fact: DataFrame, dim_track: DataFrame) -> DataFrame:
+    """Revenue of every track sold in each month, with no limit, ordered by
+    month, then revenue descending, then track."""
+    return monthly_track_revenue_rows(fact, dim_track).orderBy(
+        "year", "month", F.desc_nulls_last("revenue"), F.asc_nulls_last("track_id")
+    )
 
 
 def top_tracks_per_month(monthly: DataFrame, k: int = DEFAULT_K) -> DataFrame:
