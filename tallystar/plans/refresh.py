@@ -25,6 +25,7 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Struc
 from tallystar.plans import dimensions
 from tallystar.plans.curate import DEFAULT_TRIAL_THRESHOLD, SOURCES, user_events
 from tallystar.plans.fact import FACT_TABLE, ensure_namespace, load_fact, qualified, replace_table
+from tallystar.session import run_concurrently
 from tallystar.sources.catalog import read_source_table, source_table_names
 from tallystar.sources.lake import CLEANED, RAW, read_snapshot, run_date_text, write_snapshot
 from tallystar.sources.tables import spread
@@ -51,14 +52,17 @@ REFRESH_REPORT = StructType(
 def land_source_snapshot(spark: SparkSession, source_namespace: str, lake_root: str, run_date) -> DataFrame:
     """Copy every base table of ``source_namespace`` unchanged into the
     bronze snapshot for ``run_date``; one report row per table landed. Each
-    table is read and written by executors; only names and counts reach the
-    driver."""
+    table is read and written by executors, the tables side by side; only
+    names and counts reach the driver."""
     day = _dt.date.fromisoformat(run_date_text(run_date))
-    report = []
-    for name in source_table_names(spark, source_namespace):
+
+    def land(name: str):
         df = read_source_table(spark, source_namespace, name)
         path = write_snapshot(df, lake_root, RAW, name, day)
-        report.append((name, day, spark.read.parquet(path).count(), len(df.columns)))
+        return (name, day, spark.read.parquet(path).count(), len(df.columns))
+
+    names = source_table_names(spark, source_namespace)
+    report = run_concurrently([lambda n=n: land(n) for n in names])
     return spark.createDataFrame(report, LAND_REPORT)
 
 
@@ -75,12 +79,12 @@ def build_silver(spark: SparkSession, lake_root: str, run_date, trial_threshold:
 
 
 def build_dimensions(spark: SparkSession, namespace: str) -> dict[str, int]:
-    """Replace the three dimensions from the stored fact; their row counts."""
+    """Replace the three dimensions from the stored fact, side by side;
+    their row counts."""
     fact = spark.table(qualified(namespace, FACT_TABLE))
-    counts = {}
-    for name, build in (("dim_user", dimensions.dim_user), ("dim_date", dimensions.dim_date), ("dim_track", dimensions.dim_track)):
-        counts[name] = replace_table(build(fact), namespace, name).count()
-    return counts
+    builds = (("dim_user", dimensions.dim_user), ("dim_date", dimensions.dim_date), ("dim_track", dimensions.dim_track))
+    counts = run_concurrently([lambda b=b, n=n: replace_table(b(fact), namespace, n).count() for n, b in builds])
+    return {name: rows for (name, _), rows in zip(builds, counts)}
 
 
 def refresh_star_schema(

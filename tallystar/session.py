@@ -11,9 +11,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
+# Independent Spark jobs submitted at once by one step (tables landed,
+# snapshots copied, dimensions written).
+CONCURRENT_JOBS = 8
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``."""
@@ -31,3 +40,15 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the shared folder, one per call."""
     return f"{shared_dir(spark)}/tallystar/{label}-{uuid.uuid4().hex[:16]}"
+
+
+def run_concurrently(steps: list[Callable[[], T]], workers: int = CONCURRENT_JOBS) -> list[T]:
+    """Run independent steps, each of which submits its own Spark jobs, from
+    a small pool of threads, and return their results in the given order.
+    Spark schedules the jobs side by side, so many small tables do not wait
+    for one another; an error in any step is raised here."""
+    if len(steps) <= 1:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(max_workers=min(workers, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]

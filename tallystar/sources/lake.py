@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tallystar.session import run_concurrently
+
 RAW = "raw"
 CLEANED = "cleaned"
 
@@ -74,13 +76,16 @@ def snapshot_folders(spark: SparkSession, root: str) -> list[str]:
 def publish_lake(spark: SparkSession, source_root: str, destination_root: str) -> DataFrame:
     """Copy every snapshot below ``source_root`` to the same relative path below
     ``destination_root``, replacing what was there and touching nothing else.
-    Rows, not bytes, are preserved. Returns ``(path, rows)`` per snapshot, with
+    Snapshots are copied side by side, each by executors. Rows, not bytes,
+    are preserved. Returns ``(path, rows)`` per snapshot, with
     rows counted back from the destination."""
-    results = []
-    for rel in snapshot_folders(spark, source_root):
+
+    def copy(rel: str) -> tuple[str, int]:
         src = f"{source_root.rstrip('/')}/{rel}"
         dst = f"{destination_root.rstrip('/')}/{rel}"
         spark.read.parquet(src).write.mode("overwrite").parquet(dst)
-        results.append((rel, spark.read.parquet(dst).count()))
+        return (rel, spark.read.parquet(dst).count())
+
+    results = run_concurrently([lambda r=r: copy(r) for r in snapshot_folders(spark, source_root)])
     schema = StructType([StructField("path", StringType(), True), StructField("rows", LongType(), True)])
     return spark.createDataFrame(results, schema)
