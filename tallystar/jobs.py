@@ -366,3 +366,13 @@ def revenue_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refunds_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.refunds_by_month(_fact(spark, data_dir))
+
+
+def revenue_by_media_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.revenue_by_media_type(
+        _fact(spark, data_dir), _t(spark, data_dir, "track"), _t(spark, data_dir, "media_type")
+    )
+
+
+def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.repeat_purchase_rate(_fact(spark, data_dir))

@@ -342,28 +342,67 @@ def revenue_reconciliation(
     return out
 
 
-def revenue_by_genre(fact: DataFrame, track: DataFrame, genre: DataFrame) -> DataFrame:
-    """Revenue, events and distinct tracks sold per catalog genre.
+def _revenue_by_track_attribute(
+    fact: DataFrame, track: DataFrame, lookup: DataFrame, key: str, out_id: str, out_name: str
+) -> DataFrame:
+    """Revenue, events and distinct tracks sold per value of one catalog
+    attribute of the track (``key``, a column of both ``track`` and
+    ``lookup``), named from ``lookup``'s ``Name``.
 
-    The fact carries no genre, so each fact row takes its track's GenreId from
-    the catalog (left lookup: a track missing from the catalog, or one
-    without a genre, falls in the null genre). The fact is first summed per
+    The fact carries no such attribute, so each fact row takes its track's
+    value from the catalog (left lookup: a track missing from the catalog, or
+    one without a value, falls in the null group). The fact is first summed per
     track, combined map-side, so the lookup joins one row per track sold, and
     the best-selling track is one partial sum per task, not a hot join key."""
     per_track = fact.groupBy("track_id").agg(_money_sum().alias("revenue"), F.count(F.lit(1)).alias("events"))
-    genres = (
-        track.select(F.col("TrackId").alias("track_id"), F.col("GenreId").alias("genre_id"))
-        .join(genre.select(F.col("GenreId").alias("genre_id"), F.col("Name").alias("genre_name")), "genre_id", "left")
+    values = track.select(F.col("TrackId").alias("track_id"), F.col(key).alias(out_id)).join(
+        lookup.select(F.col(key).alias(out_id), F.col("Name").alias(out_name)), out_id, "left"
     )
-    joined = per_track.join(genres, "track_id", "left")
-    out = joined.groupBy("genre_id", "genre_name").agg(
+    joined = per_track.join(values, "track_id", "left")
+    out = joined.groupBy(out_id, out_name).agg(
         F.sum("revenue").alias("revenue"),
         F.sum("events").alias("events"),
         F.count("track_id").alias("tracks"),
     )
     return out.select(
-        "genre_id", "genre_name", _to_double("revenue").alias("revenue"), F.col("events").cast("bigint"), "tracks"
-    ).orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("genre_id"))
+        out_id, out_name, _to_double("revenue").alias("revenue"), F.col("events").cast("bigint"), "tracks"
+    ).orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last(out_id))
+
+
+def revenue_by_genre(fact: DataFrame, track: DataFrame, genre: DataFrame) -> DataFrame:
+    """Revenue, events and distinct tracks sold per catalog genre, the genre
+    looked up from each fact row's track."""
+    return _revenue_by_track_attribute(fact, track, genre, "GenreId", "genre_id", "genre_name")
+
+
+def revenue_by_media_type(fact: DataFrame, track: DataFrame, media_type: DataFrame) -> DataFrame:
+    """Revenue, events and distinct tracks sold per media type (file format),
+    the media type looked up from each fact row's track."""
+    return _revenue_by_track_attribute(fact, track, media_type, "MediaTypeId", "media_type_id", "media_type_name")
+
+
+def repeat_purchase_rate(fact: DataFrame) -> DataFrame:
+    """Per calendar month, the users who bought, those who placed two or more
+    distinct orders, and the share of repeat buyers among them.
+
+    Rows are first reduced to distinct (month, user, order) triples, combined
+    map-side, so a large account contributes one row per order rather than one
+    per line to the shuffles that follow."""
+    orders = (
+        dated(fact)
+        .where(F.col("user_id").isNotNull() & F.col("invoice_id").isNotNull())
+        .select(F.year("event_date").alias("year"), F.month("event_date").alias("month"), "user_id", "invoice_id")
+        .distinct()
+    )
+    per_user = orders.groupBy("year", "month", "user_id").agg(F.count(F.lit(1)).alias("orders"))
+    out = per_user.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count(F.when(F.col("orders") >= 2, True)).alias("repeat_buyers"),
+    )
+    return out.select(
+        "year", "month", "buyers", "repeat_buyers",
+        (F.col("repeat_buyers").cast("double") / F.col("buyers")).alias("repeat_rate"),
+    )
 
 
 def refunds_by_month(fact: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from tallystar import jobs, sql
 from tests.conftest import as_multiset, as_sequence, duck_views, tables_dir
 
-ORDERED = {"revenue_by_genre", "top_artists", "top_users", "top_tracks", "revenue_by_country", "revenue_by_month_country", "monthly_track_revenue"}
+ORDERED = {"revenue_by_genre", "revenue_by_media_type", "top_artists", "top_users", "top_tracks", "revenue_by_country", "revenue_by_month_country", "monthly_track_revenue"}
 JOBS = [n for n in sql.available() if hasattr(jobs, n)]
 
 
