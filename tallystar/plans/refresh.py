@@ -49,19 +49,27 @@ REFRESH_REPORT = StructType(
 )
 
 
-def land_source_snapshot(spark: SparkSession, source_namespace: str, lake_root: str, run_date) -> DataFrame:
-    """Copy every base table of ``source_namespace`` unchanged into the
-    bronze snapshot for ``run_date``; one report row per table landed. Each
-    table is read and written by executors, the tables side by side; only
-    names and counts reach the driver."""
+def land_source_snapshot(spark: SparkSession, source, lake_root: str, run_date) -> DataFrame:
+    """Copy every base table of ``source`` unchanged into the bronze snapshot
+    for ``run_date``; one report row per table landed. ``source`` is a
+    catalog namespace or a :class:`~tallystar.sources.sqlite.SqliteSource`.
+    Each table is read and written by executors, the tables side by side;
+    only names and counts reach the driver."""
     day = _dt.date.fromisoformat(run_date_text(run_date))
+    if isinstance(source, str):
+        names = source_table_names(spark, source)
+
+        def read(name: str) -> DataFrame:
+            return read_source_table(spark, source, name)
+
+    else:
+        names, read = source.table_names(), source.read
 
     def land(name: str):
-        df = read_source_table(spark, source_namespace, name)
+        df = read(name)
         path = write_snapshot(df, lake_root, RAW, name, day)
         return (name, day, spark.read.parquet(path).count(), len(df.columns))
 
-    names = source_table_names(spark, source_namespace)
     report = run_concurrently([lambda n=n: land(n) for n in names])
     return spark.createDataFrame(report, LAND_REPORT)
 
@@ -89,17 +97,18 @@ def build_dimensions(spark: SparkSession, namespace: str) -> dict[str, int]:
 
 def refresh_star_schema(
     spark: SparkSession,
-    source_namespace: str,
+    source,
     lake_root: str,
     namespace: str,
     run_date,
     trial_threshold: float = DEFAULT_TRIAL_THRESHOLD,
 ) -> DataFrame:
-    """Run the four steps for ``run_date``; one row per written table with
-    its layer and row count."""
+    """Run the four steps for ``run_date``, landing from ``source`` (a catalog
+    namespace or a SQLite source); one row per written table with its layer
+    and row count."""
     day = run_date_text(run_date)
     report: list[tuple[str, str, int]] = []
-    for row in land_source_snapshot(spark, source_namespace, lake_root, day).collect():
+    for row in land_source_snapshot(spark, source, lake_root, day).collect():
         report.append(("bronze", row["table_name"], row["rows"]))
     silver_path = build_silver(spark, lake_root, day, trial_threshold)
     report.append(("silver", SILVER_DATASET, spark.read.parquet(silver_path).count()))

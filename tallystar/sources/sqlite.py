@@ -1,0 +1,252 @@
+"""Reading an operational SQLite database file with Spark.
+
+``sqlite`` is a Spark Python data source: ``spark.read.format("sqlite")
+.option("path", db).option("table", name).load()``. The driver reads only
+the table's declared columns and its rowid bounds; the table is then split
+into ``numPartitions`` contiguous rowid ranges, and each task opens the file
+read-only and streams its range, so the copy runs on executors and no table
+passes through the driver. The file must sit where every executor can open
+it (a shared mount). A table declared ``WITHOUT ROWID`` has no rowid and is
+read as one range.
+
+Column types follow SQLite's affinity rules for the declared type: a name
+containing INT is a 64-bit integer; CHAR, CLOB or TEXT is text; BLOB (or no
+type) is binary; REAL, FLOA or DOUB is a double. The remaining (numeric)
+affinity is text when the name mentions DATE or TIME, since SQLite keeps
+dates as text, and a double otherwise. SQLite lets any value sit in any
+column; a stored value that does not convert to its column's type stops the
+read with the table, column and rowid rather than being changed or dropped.
+"""
+
+from __future__ import annotations
+
+import sqlite3
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import BinaryType, DataType, DoubleType, LongType, StringType, StructField, StructType
+
+FORMAT = "sqlite"
+SYSTEM_TABLE_PREFIX = "sqlite_"
+FETCH_ROWS = 10_000
+
+
+def _connect(path: str) -> sqlite3.Connection:
+    return sqlite3.connect(f"file:{path}?mode=ro", uri=True)
+
+
+def _ident(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+def affinity_type(declared: str | None) -> DataType:
+    """The Spark type for a column declared as ``declared``."""
+    t = (declared or "").upper()
+    if "INT" in t:
+        return LongType()
+    if "CHAR" in t or "CLOB" in t or "TEXT" in t:
+        return StringType()
+    if "BLOB" in t or not t:
+        return BinaryType()
+    if "REAL" in t or "FLOA" in t or "DOUB" in t:
+        return DoubleType()
+    if "DATE" in t or "TIME" in t:
+        return StringType()
+    return DoubleType()
+
+
+def sqlite_table_names(path: str) -> list[str]:
+    """Base tables of the database, in creation order: views and SQLite's
+    own tables (``sqlite_`` in any letter case) are left out."""
+    with _connect(path) as con:
+        rows = con.execute("SELECT name FROM sqlite_master WHERE type = 'table' ORDER BY rowid").fetchall()
+    return [name for (name,) in rows if not name.lower().startswith(SYSTEM_TABLE_PREFIX)]
+
+
+def sqlite_table_schema(path: str, table: str) -> StructType:
+    with _connect(path) as con:
+        cols = con.execute(f"PRAGMA table_info({_ident(table)})").fetchall()
+    if not cols:
+        raise ValueError(f"table {table!r} not found in {path}")
+    return StructType([StructField(c[1], affinity_type(c[2]), not c[3]) for c in cols])
+
+
+def _rowid_bounds(con: sqlite3.Connection, table: str) -> tuple[int, int] | None:
+    """Smallest and largest rowid, or None for a table without rowids or
+    without rows."""
+    try:
+        lo, hi = con.execute(f"SELECT min(rowid), max(rowid) FROM {_ident(table)}").fetchone()
+    except sqlite3.OperationalError:
+        return None
+    return None if lo is None else (lo, hi)
+
+
+class RowidRange(InputPartition):
+    """Rows whose rowid lies in ``[lo, hi]``; a range with no bounds is the
+    whole table."""
+
+    def __init__(self, lo: int | None, hi: int | None):
+        super().__init__((lo, hi))
+        self.lo = lo
+        self.hi = hi
+
+
+def rowid_ranges(lo: int, hi: int, parts: int) -> list[RowidRange]:
+    """Split ``[lo, hi]`` into at most ``parts`` contiguous, non-overlapping
+    ranges that together cover it."""
+    span = hi - lo + 1
+    parts = max(1, min(parts, span))
+    step, extra = divmod(span, parts)
+    out, start = [], lo
+    for i in range(parts):
+        end = start + step + (1 if i < extra else 0) - 1
+        out.append(RowidRange(start, end))
+        start = end + 1
+    return out
+
+
+def _converter(field: StructField, table: str):
+    kind = field.dataType
+
+    def fail(value, rowid):
+        raise ValueError(
+            f"{table}.{field.name} at rowid {rowid}: stored value {value!r} is not {kind.simpleString()}"
+        )
+
+    if isinstance(kind, LongType):
+
+        def conv(v, rowid):
+            if v is None or type(v) is int:
+                return v
+            if isinstance(v, float) and v.is_integer():
+                return int(v)
+            if isinstance(v, str):
+                try:
+                    return int(v.strip())
+                except ValueError:
+                    pass
+            return fail(v, rowid)
+
+    elif isinstance(kind, DoubleType):
+
+        def conv(v, rowid):
+            if v is None or isinstance(v, float):
+                return v
+            if isinstance(v, int):
+                return float(v)
+            if isinstance(v, str):
+                try:
+                    return float(v)
+                except ValueError:
+                    pass
+            return fail(v, rowid)
+
+    elif isinstance(kind, StringType):
+
+        def conv(v, rowid):
+            if v is None or isinstance(v, str):
+                return v
+            if isinstance(v, bytes):
+                try:
+                    return v.decode("utf-8")
+                except UnicodeDecodeError:
+                    return fail(v, rowid)
+            return str(v)
+
+    else:
+
+        def conv(v, rowid):
+            if v is None or isinstance(v, bytes):
+                return v
+            if isinstance(v, str):
+                return v.encode("utf-8")
+            return fail(v, rowid)
+
+    return conv
+
+
+class SqliteReader(DataSourceReader):
+    def __init__(self, path: str, table: str, schema: StructType, parts: int):
+        self.path = path
+        self.table = table
+        self.schema = schema
+        self.parts = parts
+
+    def partitions(self):
+        with _connect(self.path) as con:
+            bounds = _rowid_bounds(con, self.table)
+        if bounds is None:
+            return [RowidRange(None, None)]
+        return rowid_ranges(bounds[0], bounds[1], self.parts)
+
+    def read(self, partition: RowidRange):
+        cols = ", ".join(_ident(f.name) for f in self.schema.fields)
+        convs = [_converter(f, self.table) for f in self.schema.fields]
+        con = _connect(self.path)
+        try:
+            if partition.lo is None:
+                cur = con.execute(f"SELECT NULL, {cols} FROM {_ident(self.table)}")
+            else:
+                cur = con.execute(
+                    f"SELECT rowid, {cols} FROM {_ident(self.table)} WHERE rowid BETWEEN ? AND ?",
+                    (partition.lo, partition.hi),
+                )
+            while True:
+                batch = cur.fetchmany(FETCH_ROWS)
+                if not batch:
+                    break
+                for row in batch:
+                    rowid = row[0]
+                    yield tuple(conv(v, rowid) for conv, v in zip(convs, row[1:]))
+        finally:
+            con.close()
+
+
+class SqliteDataSource(DataSource):
+    """Options: ``path`` (the database file), ``table`` and
+    ``numPartitions`` (rowid ranges to split the table into, default 1)."""
+
+    @classmethod
+    def name(cls) -> str:
+        return FORMAT
+
+    def schema(self):
+        return sqlite_table_schema(self.options["path"], self.options["table"])
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        parts = int(self.options.get("numPartitions", "1"))
+        return SqliteReader(self.options["path"], self.options["table"], schema, parts)
+
+
+def register(spark: SparkSession) -> None:
+    spark.dataSource.register(SqliteDataSource)
+
+
+def read_sqlite_table(spark: SparkSession, path: str, table: str, num_partitions: int | None = None) -> DataFrame:
+    """One table of the database as a DataFrame split into rowid ranges
+    (by default one per core of the application)."""
+    register(spark)
+    parts = num_partitions or spark.sparkContext.defaultParallelism
+    return (
+        spark.read.format(FORMAT)
+        .option("path", path)
+        .option("table", table)
+        .option("numPartitions", str(parts))
+        .load()
+    )
+
+
+class SqliteSource:
+    """A SQLite database file as the operational source that landing
+    copies from."""
+
+    def __init__(self, spark: SparkSession, path: str, num_partitions: int | None = None):
+        self.spark = spark
+        self.path = path
+        self.num_partitions = num_partitions
+
+    def table_names(self) -> list[str]:
+        return sqlite_table_names(self.path)
+
+    def read(self, name: str) -> DataFrame:
+        return read_sqlite_table(self.spark, self.path, name, self.num_partitions)

@@ -1,0 +1,94 @@
+"""Reading a SQLite database file with the ``sqlite`` Spark data source,
+and landing every table of such a file into the bronze snapshot."""
+
+from __future__ import annotations
+
+import sqlite3
+
+import pytest
+
+from tallystar.plans import refresh
+from tallystar.session import scratch_dir
+from tallystar.sources import sqlite as sq
+from tests.conftest import as_multiset
+
+
+def _make_db(path: str) -> None:
+    # Small made-up tables with odd rows: nulls, a number stored as text in
+    # an INTEGER column, a gap in the rowids and a table without rowids.
+    con = sqlite3.connect(path)
+    con.executescript(
+        """
+        CREATE TABLE artist (ArtistId INTEGER PRIMARY KEY, Name NVARCHAR(120));
+        CREATE TABLE invoice (InvoiceId INTEGER, InvoiceDate DATETIME, Total NUMERIC(10,2), Note TEXT);
+        CREATE TABLE tag (k TEXT PRIMARY KEY, v INTEGER) WITHOUT ROWID;
+        CREATE TABLE empty_one (a INTEGER);
+        CREATE VIEW big_invoices AS SELECT * FROM invoice WHERE Total > 5;
+        """
+    )
+    con.executemany("INSERT INTO artist VALUES (?, ?)", [(1, "AC/DC"), (2, None), (7, "Accept"), (40, "Ünïcode")])
+    con.executemany(
+        "INSERT INTO invoice VALUES (?, ?, ?, ?)",
+        [(i, f"2021-01-{i % 28 + 1:02d} 00:00:00", i * 0.99, None if i % 3 else "x") for i in range(1, 60)]
+        + [("61", None, None, "text id"), (None, "2021-02-01 00:00:00", 1, "null id")],
+    )
+    con.executemany("INSERT INTO tag VALUES (?, ?)", [("b", 2), ("a", None)])
+    con.commit()
+    con.close()
+
+
+@pytest.fixture()
+def db(spark):
+    path = f"{scratch_dir(spark, 'sqlite')}/store.db"
+    _make_db(path)
+    return path
+
+
+def test_affinity_types():
+    assert sq.affinity_type("INTEGER").simpleString() == "bigint"
+    assert sq.affinity_type("NVARCHAR(120)").simpleString() == "string"
+    assert sq.affinity_type("NUMERIC(10,2)").simpleString() == "double"
+    assert sq.affinity_type("DATETIME").simpleString() == "string"
+    assert sq.affinity_type(None).simpleString() == "binary"
+
+
+def test_rowid_ranges_cover_without_overlap():
+    for lo, hi, parts in [(1, 1, 8), (1, 10, 3), (5, 1000, 7), (-3, 3, 2)]:
+        ranges = sq.rowid_ranges(lo, hi, parts)
+        ids = [i for r in ranges for i in range(r.lo, r.hi + 1)]
+        assert ids == list(range(lo, hi + 1))
+        assert len(ranges) <= parts
+
+
+def test_table_names_skip_views_and_system_tables(db):
+    assert sq.sqlite_table_names(db) == ["artist", "invoice", "tag", "empty_one"]
+
+
+@pytest.mark.parametrize("table", ["artist", "invoice", "tag", "empty_one"])
+@pytest.mark.parametrize("parts", [1, 4])
+def test_read_matches_sqlite(spark, db, table, parts):
+    got = sq.read_sqlite_table(spark, db, table, parts)
+    con = sqlite3.connect(db)
+    want = con.execute(f"SELECT * FROM {table}").fetchall()
+    con.close()
+    if table == "invoice":
+        want = [(None if i is None else int(i), d, None if t is None else float(t), n) for i, d, t, n in want]
+    assert got.columns == [f.name for f in sq.sqlite_table_schema(db, table).fields]
+    assert as_multiset(got.collect()) == as_multiset(want)
+
+
+def test_unconvertible_value_stops_the_read(spark, db):
+    con = sqlite3.connect(db)
+    con.execute("INSERT INTO artist (ArtistId, Name) VALUES (99, 'ok')")
+    con.execute("INSERT INTO empty_one VALUES ('not a number')")
+    con.commit()
+    con.close()
+    with pytest.raises(Exception, match="empty_one.a"):
+        sq.read_sqlite_table(spark, db, "empty_one", 2).collect()
+
+
+def test_landing_from_sqlite_copies_every_table(spark, db):
+    root = scratch_dir(spark, "lake")
+    report = refresh.land_source_snapshot(spark, sq.SqliteSource(spark, db, 3), root, "2026-07-01")
+    counts = {r.table_name: r.rows for r in report.collect()}
+    assert counts == {"artist": 4, "invoice": 61, "tag": 2, "empty_one": 0}
