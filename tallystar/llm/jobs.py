@@ -15,7 +15,17 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.llm import language, near_duplicates, packing, secret_scan, token_counts, url_rules
+from tallystar.llm import (
+    language,
+    near_duplicates,
+    nearest,
+    packing,
+    secret_scan,
+    token_counts,
+    top_scores,
+    url_rules,
+)
+from tallystar.llm.vector_grid import usable
 from tallystar.sources.tables import table_path
 
 BASE_SECRETS = ("assign", "access", "hex")
@@ -45,6 +55,12 @@ def held_out(folds: int, fold: int) -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds == fold
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth vector."""
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return nearest.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint over three-word shingles and its group
     of documents linked by steps of at most two bits."""
@@ -69,6 +85,16 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizers: str | None
     return packing.pack_documents(docs, tokenizer("byte_bpe_50k.json", tokenizers), size=2048)
 
 
+def highest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors with the highest inner product with every hundredth
+    vector, exactly, with components in whole 1024ths."""
+    weights = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
+    vectors = (
+        read(spark, data_dir, "embeddings").where(usable(F.col("embedding"))).select("vec_id", weights.alias("vector"))
+    )
+    return top_scores.top_scores(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document, from a model that never saw
     the held-out fold."""
