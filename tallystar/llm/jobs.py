@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from tallystar.llm import (
     language,
+    mixing,
     near_duplicates,
     nearest,
     packing,
+    quality,
     secret_scan,
     token_counts,
     top_scores,
@@ -41,6 +43,9 @@ URL_RULES = [
     ("com", "/de/", "block"),
 ]
 
+# Parts of the corpus that each language should have.
+LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -55,6 +60,22 @@ def held_out(folds: int, fold: int) -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds == fold
 
 
+def language_rates(docs: DataFrame) -> tuple[list[str], DataFrame]:
+    """The languages of a corpus, and how often to use each of its documents so
+    that they reach their weights. Every document is used at least once.
+
+    Documents with a language teach the classifier; all are rated on their text."""
+    model = mixing.fit_domains(docs.select("doc_id", "text", F.col("lang").alias("domain")))
+    return model.domains, mixing.document_rates(docs, model, LANGUAGE_WEIGHTS, least=1.0)
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's words, its share in each language and its rate of use."""
+    languages, rates = language_rates(read(spark, data_dir, "documents"))
+    shares = [F.get("shares", F.lit(i)).alias(f"share_{name}") for i, name in enumerate(languages)]
+    return rates.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc_id", "tokens", *shares, "rate")
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors found for every hundredth vector."""
     vectors = read(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
@@ -95,6 +116,17 @@ def highest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_scores.top_scores(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, from a model that never saw the labels of
+    the held-out fold."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read(spark, data_dir, "labels").where(~held_out(QUALITY_FOLDS, QUALITY_HELD_OUT))
+    model = quality.fit_quality(labels.select("doc_id", F.col("quality").alias("label")), docs)
+    return quality.score_quality(docs, model, accepted=0.3).select(
+        "doc_id", held_out(QUALITY_FOLDS, QUALITY_HELD_OUT).alias("held_out"), "score", "predicted"
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document, from a model that never saw
     the held-out fold."""

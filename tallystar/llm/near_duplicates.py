@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.llm.components import connected_components
-from tallystar.llm.scratch import keep
+from tallystar.llm.scratch import keep, row_key
 
 HASH_SEED = 42
 # Shingles hashed at a time, so that a very long text takes bounded memory.
@@ -81,6 +81,27 @@ def linked_fingerprints(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     )
 
 
+def _groups(docs: DataFrame, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The documents (doc_id, text_key, bits), and for each distinct fingerprint
+    in ``bits`` the first document of its group: the one of the smallest doc_id."""
+    hashed = keep(
+        docs.select("doc_id", row_key().alias("text_key"), fingerprint(F.col("text"), shingle_words).alias("bits")),
+        "fingerprints",
+    )
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    distinct = keep(hashed.groupBy("bits").agg(F.min(first).alias("first")), "distinct-fingerprints")
+    members = keep(
+        connected_components(linked_fingerprints(distinct, max_bits)).join(
+            distinct.withColumnRenamed("bits", "node"), "node"
+        ),
+        "group-members",
+    )
+    smallest = members.groupBy("component").agg(F.min("first").alias("group_first"))
+    linked = members.join(smallest, "component").select(F.col("node").alias("bits"), "group_first")
+    groups = distinct.join(linked, "bits", "left").select("bits", F.coalesce("group_first", "first").alias("first"))
+    return hashed, keep(groups, "fingerprint-groups")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of ``max_bits`` bits.
 
@@ -93,20 +114,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     Exact copies and documents with equal fingerprints meet in one row before
     any variant is made, so a large group of copies costs no more than one
     document."""
-    hashed = keep(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("bits")), "fingerprints")
-    distinct = keep(hashed.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    members = keep(
-        connected_components(linked_fingerprints(distinct, max_bits)).join(
-            distinct.withColumnRenamed("bits", "node"), "node"
-        ),
-        "group-members",
-    )
-    smallest = keep(members.groupBy("component").agg(F.min("first_id").alias("component_id")), "groups")
-    linked = members.join(smallest, "component").select(F.col("node").alias("bits"), "component_id")
-    groups = keep(
-        distinct.join(linked, "bits", "left").select("bits", F.coalesce("component_id", "first_id").alias("component_id")),
-        "fingerprint-groups",
-    )
+    hashed, groups = _groups(docs, shingle_words, max_bits)
     return hashed.join(groups, "bits").select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id")
     )
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates: a row of the
+    smallest doc_id. Columns stay as they are."""
+    _, groups = _groups(docs, shingle_words, max_bits)
+    firsts = groups.select("first.text_key").distinct()
+    rows = docs.select(F.struct("*").alias("row"), row_key().alias("text_key"))
+    return rows.join(firsts, "text_key").groupBy("text_key").agg(F.any_value("row").alias("row")).select("row.*")

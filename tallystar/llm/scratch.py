@@ -1,8 +1,9 @@
-"""Intermediate tables that outlive the loss of an executor."""
+"""Intermediate tables that outlive the loss of an executor, and the key that leads back to a document."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallystar.session import scratch_dir
 
@@ -16,3 +17,9 @@ def keep(df: DataFrame, label: str) -> DataFrame:
     path = scratch_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def row_key() -> Column:
+    """A 64-bit key of a document's doc_id and text, by which results about it
+    find its row again. Equal rows have equal keys."""
+    return F.xxhash64("doc_id", "text")

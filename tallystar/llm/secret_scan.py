@@ -197,23 +197,25 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     return docs.withColumn("secrets", secret_spans(F.col("text"), rules))
 
 
-def mask_secrets(text: Column, spans: Column, mask: str = "[secret]") -> Column:
-    """Each text with every stretch covered by ``spans`` replaced by ``mask``.
-
-    Overlapping spans give one mask. ``spans`` are ordered by start."""
-    empty = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
-    piece = lambda start, end: F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
-    return F.when(
-        F.size(spans) > 0,
-        F.aggregate(
-            spans,
-            empty,
-            lambda done, s: F.struct(
-                F.when(s["start"] < done["at"], done["text"])
-                .otherwise(F.concat(done["text"], piece(done["at"], s["start"]), F.lit(mask)))
-                .alias("text"),
-                F.greatest(done["at"], s["end"]).alias("at"),
-            ),
-            lambda done: F.concat(done["text"], piece(done["at"], F.char_length(text).cast("long"))),
-        ),
-    ).otherwise(text)
+def masked(text: str, spans: list[tuple[str, int, int]], mask: str) -> str:
+    """``text`` with every stretch that spans cover, in order of their starts,
+    replaced by one mask."""
+    parts, at = [], 0
+    for _, start, end in spans:
+        if start >= at:
+            parts += [text[at:start], mask]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
+def mask_secrets(text: Column, rules: tuple[Rule, ...] = RULES, mask: str = "[secret]") -> Column:
+    """Each text with its secrets replaced by ``mask``; null stays null."""
+
+    @F.pandas_udf("string")
+    def cleaned(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        scanner = Scanner(rules)
+        for texts in batches:
+            whole = texts.tolist()
+            yield pd.Series([t and masked(t, spans, mask) for t, spans in zip(whole, scanner.scan(whole))], dtype=object)
+
+    return cleaned(text)
