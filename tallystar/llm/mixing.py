@@ -5,6 +5,7 @@ the process that submits the job."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,15 +23,18 @@ GRAINS = 100
 
 @dataclass(frozen=True)
 class DomainModel:
-    """Log frequencies of ``terms`` in each of ``domains``: columns term and
-    w0, w1 and so on. The table is bounded when the model is fitted."""
+    """Log frequencies of ``terms`` in each of ``domains``: columns term, word
+    (0 for the term that stands for a document), w0, w1 and so on. The table is
+    bounded when the model is fitted. ``prior`` has the log frequency of each
+    domain itself."""
 
     domains: list[str]
     terms: DataFrame
+    prior: list[float]
 
 
 def _terms(text: Column) -> Column:
-    return F.explode(F.concat(F.array(F.lit(DOCUMENT)), F.split(F.lower(F.coalesce(text, F.lit(""))), NOT_LETTERS)))
+    return F.concat(F.array(F.lit(DOCUMENT)), F.split(F.lower(F.coalesce(text, F.lit(""))), NOT_LETTERS))
 
 
 def fit_domains(
@@ -50,7 +54,7 @@ def fit_domains(
     seen = [F.count(F.when(F.col("domain") == name, 1)).alias(f"n{i}") for i, name in enumerate(domains)]
     counts = keep(
         labelled.where(drawn & F.col("domain").isin(domains))
-        .select("domain", _terms(F.col("text")).alias("term"))
+        .select("domain", F.explode(_terms(F.col("text"))).alias("term"))
         .where("term <> ''")
         .groupBy("term")
         .agg(F.count("*").alias("n"), *seen)
@@ -58,13 +62,16 @@ def fit_domains(
         .limit(max_terms + 1),
         "domain-terms",
     )
-    is_word = F.col("term") != DOCUMENT
-    totals = counts.agg(F.count("*"), *[F.sum(F.when(is_word, F.col(f"n{i}"))) for i in range(len(domains))]).first()
-    logs = [
-        F.log((F.col(f"n{i}") + 0.5) / F.when(is_word, F.lit((total or 0) + 0.5 * totals[0])).otherwise(F.lit(1.0))).alias(f"w{i}")
-        for i, total in enumerate(totals[1:])
-    ]
-    return DomainModel(domains, counts.select("term", *logs))
+    places = range(len(domains))
+    word = (F.col("term") != DOCUMENT).cast("int")
+    totals = counts.agg(F.count("*"), *[F.sum(word * F.col(f"n{i}")) for i in places]).first()
+    logs = [word * F.log((F.col(f"n{i}") + 0.5) / ((totals[i + 1] or 0) + 0.5 * totals[0])) for i in places]
+    documents = {r["domain"]: r["count"] for r in sizes}
+    return DomainModel(
+        domains,
+        counts.select("term", word.alias("word"), *[x.alias(f"w{i}") for i, x in enumerate(logs)]),
+        [math.log(documents[d] / sum(documents.values())) for d in domains],
+    )
 
 
 def domain_shares(docs: DataFrame, model: DomainModel, evidence: int = 20) -> DataFrame:
@@ -81,22 +88,25 @@ def domain_shares(docs: DataFrame, model: DomainModel, evidence: int = 20) -> Da
     document is shuffled."""
     places = range(len(model.domains))
     summed = (
-        docs.select("doc_id", row_key().alias("text_key"), _terms(F.col("text")).alias("term"))
+        # The key is made before the words part, or it would be made for each of them.
+        docs.select("doc_id", row_key().alias("text_key"), _terms(F.col("text")).alias("terms"))
+        .select("doc_id", "text_key", F.explode("terms").alias("term"))
         .where("term <> ''")
         # The model is bounded by its fit.
-        .join(F.broadcast(model.terms.withColumn("known", F.lit(1))), "term", "left")
+        .join(F.broadcast(model.terms), "term", "left")
         .groupBy("text_key")
         .agg(
             F.min("doc_id").alias("doc_id"),
-            F.count(F.when(F.col("term") == DOCUMENT, 1)).alias("copies"),
             F.count("*").alias("terms"),
-            F.count(F.when(F.col("term") != DOCUMENT, F.col("known"))).alias("known"),
-            *[F.sum(F.when(F.col("term") == DOCUMENT, F.col(f"w{i}"))).alias(f"prior{i}") for i in places],
-            *[F.sum(F.when(F.col("term") != DOCUMENT, F.col(f"w{i}"))).alias(f"word{i}") for i in places],
+            F.count("word").alias("known"),
+            F.sum("word").alias("known_words"),
+            *[F.sum(f"w{i}").alias(f"w{i}") for i in places],
         )
+        # Each row has one term that stands for the document.
+        .withColumn("copies", F.col("known") - F.col("known_words"))
     )
-    weight = F.least(F.lit(1.0), evidence * F.col("copies") / F.greatest("known", F.lit(1)))
-    logs = [(F.coalesce(f"prior{i}", F.lit(0.0)) + weight * F.coalesce(f"word{i}", F.lit(0.0))) / F.col("copies") for i in places]
+    weight = F.least(F.lit(1.0), evidence * F.col("copies") / F.greatest("known_words", F.lit(1))) / F.col("copies")
+    logs = [F.lit(model.prior[i]) + weight * F.col(f"w{i}") for i in places]
     whole = lambda xs: F.aggregate(xs, F.lit(0.0), lambda total, x: total + x)
     scaled = lambda xs, to: F.transform(xs, lambda x: x * to / whole(xs))
     return (
