@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.llm.shared import share
+from tallystar.llm.shared import for_texts, share
 
 UNDETERMINED = "und"
 # Runs of letters; Python's \w also holds numerals such as one half.
@@ -26,48 +26,49 @@ REMEMBERED = 200_000
 class LanguageModel:
     """Log frequencies per language of words and of character n-grams.
 
-    ``rows`` maps a word, or an n-gram of a word padded with a space on
-    either side, to its row of ``logs``; words and n-grams have separate maps."""
+    ``words`` and ``grams`` map a word, and an n-gram of a word padded with a
+    space on either side, to its row of ``logs``; those of words come first."""
 
     languages: list[str]
     words: dict[str, int]
     grams: dict[str, int]
     logs: np.ndarray
     prior: np.ndarray
-    seen: dict[str, tuple[int, ...]] = field(default_factory=dict)
-
-    def backoff(self, word: str) -> tuple[int, ...]:
-        """Rows of the longest n-grams of an unseen word that are known at all."""
-        found = self.seen.get(word)
-        if found is None:
-            padded = f" {word} "
-            found = ()
-            for n in range(LONGEST_GRAM, 0, -1):
-                grams = (self.grams.get(padded[i : i + n]) for i in range(len(padded) - n + 1))
-                if found := tuple(g for g in grams if g is not None):
-                    break
-            if len(self.seen) >= REMEMBERED:
-                self.seen.clear()
-            if len(word) < 40:
-                self.seen[word] = found
-        return found
+    seen: dict[str, int] = field(default_factory=dict)
+    table: np.ndarray | None = None
+
+    def backoff(self, word: str) -> np.ndarray:
+        """The mean over the longest n-grams of an unseen word that are known at all."""
+        padded = f" {word} "
+        for n in range(LONGEST_GRAM, 0, -1):
+            found = map(self.grams.get, [padded[i : i + n] for i in range(len(padded) - n + 1)])
+            if grams := [g for g in found if g is not None]:
+                return np.add.reduce(self.logs[grams]) / len(grams)
+        return np.zeros(len(self.languages))
+
+    def rows(self, words: Collection[str]) -> list[int]:
+        """Where ``table`` has the words, after adding those not met before."""
+        rows = list(map(self.seen.get, words))
+        if None not in rows:
+            return rows
+        if self.table is None or len(self.seen) + len(words) > len(self.table):
+            self.seen = dict(self.words)
+            self.table = np.empty((len(self.words) + max(REMEMBERED, len(words)), len(self.languages)))
+            self.table[: len(self.words)] = self.logs[: len(self.words)]
+            rows = list(map(self.seen.get, words))
+        for i, word in enumerate(words):
+            if rows[i] is None:
+                rows[i] = self.seen[word] = len(self.seen)
+                self.table[rows[i]] = self.backoff(word)
+        return rows
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its posterior probability."""
         counts = Counter(WORD.findall((text or "").lower()))
         if not self.languages or not any(c.isalpha() for word in counts for c in word):
             return UNDETERMINED, 0.0
-        rows: list[int] = []
-        weights: list[float] = []
-        for word, n in counts.items():
-            row = self.words.get(word)
-            if row is not None:
-                rows.append(row)
-                weights.append(n)
-            elif grams := self.backoff(word):
-                rows.extend(grams)
-                weights.extend([n / len(grams)] * len(grams))
-        scores = self.prior + np.array(weights) @ self.logs[rows] if rows else self.prior
+        rows = self.rows(counts)
+        scores = self.prior + np.fromiter(counts.values(), float, len(counts)) @ self.table[rows]
         best = int(scores.argmax())
         return self.languages[best], float(1 / np.exp(scores - scores[best]).sum())
 
@@ -111,7 +112,7 @@ def fit_languages(
     counted = _largest(words.withColumn("size", F.lit(0)), ["lang"], max_terms).unionByName(
         _largest(grams, ["lang", "size"], max_terms)
     )
-    counts = counted.select("lang", "size", "term", "n").toArrow().to_pandas()
+    counts = counted.select("lang", "size", "term", "n").orderBy("size", "lang", F.desc("n"), "term").toArrow().to_pandas()
     column = {lang: i for i, lang in enumerate(languages)}
     maps: dict[bool, dict[str, int]] = {True: {}, False: {}}
     table = np.full((len(counts), len(languages)), 0.5)
@@ -138,12 +139,10 @@ def language(text: Column, model: LanguageModel, df: DataFrame) -> Column:
     once."""
     shared = share(df, model)
 
-    @F.pandas_udf("lang string, score double")
-    def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            yield pd.DataFrame([shared().predict(t) for t in texts], columns=["lang", "score"])
+    def begin() -> Callable[[list[str | None]], list[dict]]:
+        return lambda texts: [dict(zip(("lang", "score"), shared().predict(t))) for t in texts]
 
-    return predicted(text)
+    return for_texts(text, begin, "lang string, score double", pa.struct([("lang", pa.string()), ("score", pa.float64())]))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

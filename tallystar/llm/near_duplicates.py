@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.llm.components import connected_components
 from tallystar.llm.scratch import keep, row_key
+from tallystar.llm.shared import for_texts
 
 HASH_SEED = 42
 # Shingles hashed at a time, so that a very long text takes bounded memory.
@@ -43,12 +43,7 @@ def simhash(text: str | None, shingle_words: int) -> int:
 def fingerprint(text: Column, shingle_words: int) -> Column:
     """The SimHash of each text as a 64-bit integer column."""
 
-    @F.pandas_udf("long")
-    def hashed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([simhash(t, shingle_words) for t in texts], dtype="int64")
-
-    return hashed(text)
+    return for_texts(text, lambda: lambda texts: [simhash(t, shingle_words) for t in texts], "long", pa.int64())
 
 
 def _ball(bits: Column, radius: int) -> Column:

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from operator import eq
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.scratch import keep
-from tallystar.llm.shared import share
+from tallystar.llm.shared import for_texts, share
 
 # Bytes by kind: letters a (all bytes beyond ASCII too) or A, digits 0, white space; the rest as they are.
 KINDS = bytes(
@@ -22,8 +22,6 @@ KINDS = bytes(
 )
 # The term for a word that repeats the one before it.
 AGAIN = "\0again"
-# Documents compared with all labelled ones at once.
-COMPARED_TOGETHER = 1_000
 
 
 def terms(text: str | None) -> Counter[str]:
@@ -113,12 +111,9 @@ def fit_quality(
     # The parameter bounds the chosen labels, so texts need no shuffle to meet them.
     drawn = keep(docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled")
 
-    @F.pandas_udf("array<string>")
-    def held(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: list(terms(t)))
-
+    held = for_texts(F.col("text"), lambda: lambda texts: [list(terms(t)) for t in texts], "array<string>", pa.list_(pa.string()))
     common = (
-        drawn.select(F.explode(held("text")).alias("term"))
+        drawn.select(F.explode(held).alias("term"))
         .groupBy("term")
         .count()
         .orderBy(F.desc("count"), "term")
@@ -130,11 +125,13 @@ def fit_quality(
         return model
     shared = share(drawn, model)
 
-    @F.pandas_udf("numbers array<long>, weights array<float>")
-    def counted(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared().known(t) for t in texts], columns=["numbers", "weights"])
+    known = pa.struct([("numbers", pa.list_(pa.int64())), ("weights", pa.list_(pa.float32()))])
+
+    def counted() -> Callable[[list[str | None]], list[dict]]:
+        return lambda texts: [dict(zip(("numbers", "weights"), shared().known(t))) for t in texts]
 
-    rows = drawn.select("label", counted("text").alias("terms")).select("label", "terms.*").toArrow()
+    found = for_texts(F.col("text"), counted, "numbers array<long>, weights array<float>", known)
+    rows = drawn.select("label", found.alias("terms")).select("label", "terms.*").toArrow()
     weights = np.zeros((len(rows), len(common)), np.float32)
     for row, numbers, values in zip(weights, rows["numbers"], rows["weights"]):
         row[numbers.values.to_numpy()] = values.values.to_numpy()
@@ -149,14 +146,7 @@ def fit_quality(
 def quality_score(text: Column, model: QualityModel, df: DataFrame) -> Column:
     """The quality of each text of ``df``, from 0 to 1. Null counts as empty."""
     shared = share(df, model)
-
-    @F.pandas_udf("double")
-    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            parts = [shared().scores(texts.iloc[i : i + COMPARED_TOGETHER].tolist()) for i in range(0, len(texts), COMPARED_TOGETHER)]
-            yield pd.Series(np.concatenate(parts) if parts else [], dtype="float64")
-
-    return scored(text)
+    return for_texts(text, lambda: shared().scores, "double", pa.float64())
 
 
 def score_quality(docs: DataFrame, model: QualityModel, accepted: float = 0.3) -> DataFrame:

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from re import _constants as code
 from re import _parser as regex_tree
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.llm.shared import for_texts
+
 FINDINGS = "array<struct<kind:string,start:long,end:long>>"
 # Bytes of text indexed together.
-SEGMENT_BYTES = 4_000_000
+SEGMENT_BYTES = 1_000_000
 # Alternative spellings followed while a query is derived; beyond them the
 # query only loses detail.
 SPELLINGS = 16
@@ -181,14 +183,12 @@ def secret_spans(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     Matches of one rule are leftmost and do not overlap; those of different
     rules may. A null or empty text has none."""
 
-    @F.pandas_udf(FINDINGS)
-    def scanned(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def begin() -> Callable[[list[str | None]], list]:
         scanner = Scanner(rules)
-        for texts in batches:
-            spans = scanner.scan(texts.tolist())
-            yield pd.Series([[{"kind": k, "start": s, "end": e} for k, s, e in found] for found in spans], dtype=object)
+        return lambda texts: [[dict(zip(("kind", "start", "end"), s)) for s in spans] for spans in scanner.scan(texts)]
 
-    return scanned(text)
+    span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+    return for_texts(text, begin, FINDINGS, pa.list_(span))
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -211,11 +211,8 @@ def masked(text: str, spans: list[tuple[str, int, int]], mask: str) -> str:
 def mask_secrets(text: Column, rules: tuple[Rule, ...] = RULES, mask: str = "[secret]") -> Column:
     """Each text with its secrets replaced by ``mask``; null stays null."""
 
-    @F.pandas_udf("string")
-    def cleaned(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def begin() -> Callable[[list[str | None]], list]:
         scanner = Scanner(rules)
-        for texts in batches:
-            whole = texts.tolist()
-            yield pd.Series([t and masked(t, spans, mask) for t, spans in zip(whole, scanner.scan(whole))], dtype=object)
+        return lambda texts: [t and masked(t, spans, mask) for t, spans in zip(texts, scanner.scan(texts))]
 
-    return cleaned(text)
+    return for_texts(text, begin, "string", pa.string())

@@ -5,15 +5,15 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.llm.shared import share
+from tallystar.llm.shared import for_texts, share
 
 # Piece lengths remembered by one Python worker.
 REMEMBERED = 500_000
@@ -131,23 +131,14 @@ class MergeTable:
         return [specials + sum(map(known.__getitem__, found)) for found, specials in split]
 
 
-def token_count(text: Column, definition: str, df: DataFrame, rows_at_once: int = 500) -> Column:
+def token_count(text: Column, definition: str, df: DataFrame) -> Column:
     """The number of tokens of each text of ``df``.
 
     ``definition`` is the content of the tokenizer file (JSON). No begin or end
     token is added; the spelling of a special token inside a text counts as
-    that token. Texts are counted whole, ``rows_at_once`` of them together."""
+    that token. Texts are counted whole."""
     shared = share(df, MergeTable(definition))
-
-    @F.pandas_udf("long")
-    def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            counts: list[int] = []
-            for start in range(0, len(texts), rows_at_once):
-                counts += shared().token_counts(texts.iloc[start : start + rows_at_once])
-            yield pd.Series(counts, dtype="int64")
-
-    return counted(text)
+    return for_texts(text, lambda: shared().token_counts, "long", pa.int64())
 
 
 def count_tokens(docs: DataFrame, definition: str, limit: int = 2048) -> DataFrame:
