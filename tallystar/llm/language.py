@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 4
 # Backed-off words remembered by one Python worker.
-REMEMBERED = 200_000
+REMEMBERED = 300_000
 
 
 @dataclass
@@ -37,14 +38,14 @@ class LanguageModel:
     seen: dict[str, int] = field(default_factory=dict)
     table: np.ndarray | None = None
 
-    def backoff(self, word: str) -> np.ndarray:
-        """The mean over the longest n-grams of an unseen word that are known at all."""
+    def backoff(self, word: str) -> list[int]:
+        """Rows of the longest n-grams of an unseen word that are known at all."""
         padded = f" {word} "
         for n in range(LONGEST_GRAM, 0, -1):
             found = map(self.grams.get, [padded[i : i + n] for i in range(len(padded) - n + 1)])
             if grams := [g for g in found if g is not None]:
-                return np.add.reduce(self.logs[grams]) / len(grams)
-        return np.zeros(len(self.languages))
+                return grams
+        return []
 
     def rows(self, words: Collection[str]) -> list[int]:
         """Where ``table`` has the words, after adding those not met before."""
@@ -56,11 +57,20 @@ class LanguageModel:
             self.table = np.empty((len(self.words) + max(REMEMBERED, len(words)), len(self.languages)))
             self.table[: len(self.words)] = self.logs[: len(self.words)]
             rows = list(map(self.seen.get, words))
-        for i, word in enumerate(words):
-            if rows[i] is None:
-                rows[i] = self.seen[word] = len(self.seen)
-                self.table[rows[i]] = self.backoff(word)
-        return rows
+        unseen = [word for word, row in zip(words, rows) if row is None]
+        grams = list(map(self.backoff, unseen))
+        sizes = np.fromiter(map(len, grams), np.int64, len(grams))
+        first = len(self.seen)
+        means = self.table[first : first + len(unseen)]
+        means[:] = 0
+        if sizes.any():
+            ends = np.cumsum(sizes)[sizes > 0]
+            sums = np.add.reduceat(self.logs[list(chain.from_iterable(grams))], np.append(0, ends[:-1]))
+            means[sizes > 0] = sums / sizes[sizes > 0, None]
+        added = range(first, first + len(unseen))
+        self.seen.update(zip(unseen, added))
+        new = iter(added)
+        return [next(new) if row is None else row for row in rows]
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its posterior probability."""

@@ -21,7 +21,7 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
     Both have vec_id and vector, an array of whole numbers: the weights of the
     terms that the positions stand for. Other columns are ignored. A row with
     the query's own vec_id is no candidate. Vectors that are null, empty or
-    hold a null take no part; a vector meets only vectors of its length; a
+    hold a null or non-finite weight take no part; a vector meets only vectors of its length; a
     repeated row counts once. Scores must fit 64 bits.
 
     Rows are ordered by their heaviest term and cut into ranges of ``BLOCK``
@@ -31,8 +31,8 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
     it are read, since a tie goes to the smaller vec_id.
 
     Returns query_id, rank (from 1), vec_id and score."""
-    part = lambda df: df.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).where(
-        usable(F.col("vector")) & F.col("vec_id").isNotNull()
+    part = lambda df: df.where(usable(F.col("vector")) & F.col("vec_id").isNotNull()).select(
+        F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")
     )
 
     def search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray):

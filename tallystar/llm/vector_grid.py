@@ -49,8 +49,13 @@ def search_blocks(queries: DataFrame, rows: DataFrame, search: Search, score_typ
     def hits(asked: pa.Table, stored: pa.Table) -> pa.Table:
         if not len(asked) or not len(stored):
             return schema.empty_table()
-        query_ids, ids = asked["vec_id"].to_numpy(), stored["vec_id"].to_numpy()
-        query, row, score = search(query_ids, _matrix(asked), ids, _matrix(stored))
+        query_ids, vectors = asked["vec_id"].to_numpy(), _matrix(asked)
+        ids, held = stored["vec_id"].to_numpy(), _matrix(stored)
+        if len(np.unique(ids)) < len(ids):
+            # Repeated rows are dealt to one block and would take each other's places.
+            once = np.unique(np.column_stack([ids, held.view(np.int64)]), axis=0, return_index=True)[1]
+            ids, held = ids[once], held[once]
+        query, row, score = search(query_ids, vectors, ids, held)
         return pa.table([query_ids[query], ids[row], score], schema=schema)
 
     return left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInArrow(hits, f"query_id long, vec_id long, score {score_type}")
