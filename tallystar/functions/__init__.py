@@ -19,7 +19,7 @@ from tallystar.functions.dates import (
     parse_datetime_text,
     trim_space,
 )
-from tallystar.functions.money import exact_mean, exact_sum, exact_sum_or_zero, money
+from tallystar.functions.money import exact_mean, exact_sum, money
 from tallystar.functions.keys import composite_key, line_amount, threshold_flag, with_default
 
 __all__ = [
@@ -28,7 +28,6 @@ __all__ = [
     "day_name_short",
     "exact_mean",
     "exact_sum",
-    "exact_sum_or_zero",
     "format_date_text",
     "format_timestamp_text",
     "is_weekend",

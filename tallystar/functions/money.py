@@ -14,14 +14,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-MONEY_PRECISION = 18
+MONEY_PRECISION = 28
 MONEY_SCALE = 6
 
 
 def money(c: Column, scale: int = MONEY_SCALE) -> Column:
-    """A double amount as a fixed-point decimal. NaN and values that do not fit
-    become null, so they cannot poison a sum."""
-    return F.nanvl(c.cast("double"), F.lit(None).cast("double")).try_cast(DecimalType(MONEY_PRECISION, scale))
+    """A double amount as a fixed-point decimal. NaN and infinities become null,
+    so they cannot poison a sum; a finite amount that does not fit stops the
+    job instead of going missing."""
+    amount, kind = c.cast("double"), DecimalType(MONEY_PRECISION, scale)
+    finite = F.abs(amount) < float("inf")
+    too_large = F.raise_error(F.concat(F.lit("amount too large to sum: "), amount.cast("string"))).cast(kind)
+    return F.when(finite, F.coalesce(amount.try_cast(kind), too_large))
 
 
 def exact_sum(c: Column, scale: int = MONEY_SCALE) -> Column:
@@ -29,11 +33,6 @@ def exact_sum(c: Column, scale: int = MONEY_SCALE) -> Column:
     return F.sum(money(c, scale)).cast("double")
 
 
-def exact_sum_or_zero(c: Column, scale: int = MONEY_SCALE) -> Column:
-    """Like ``exact_sum``, but 0 when every amount is null."""
-    return F.coalesce(F.sum(money(c, scale)), F.lit(0).cast(DecimalType(MONEY_PRECISION, scale))).cast("double")
-
-
 def exact_mean(c: Column, scale: int = MONEY_SCALE) -> Column:
     """Mean of the non-null amounts: the exact sum divided by their count."""
     return F.try_divide(exact_sum(c, scale), F.count(money(c, scale)).cast("double"))

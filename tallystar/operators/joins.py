@@ -20,20 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_with_suffixes(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "left", suffix: str = "_right") -> DataFrame:
-    """Join on equal key names; right-side non-key columns whose names clash
-    with a left column (ignoring case) get ``suffix``."""
-    keys = [on] if isinstance(on, str) else list(on)
-    key_lower = {k.lower() for k in keys}
-    left_lower = {c.lower() for c in left.columns}
-    renames = {
-        c: c + suffix for c in right.columns if c.lower() in left_lower and c.lower() not in key_lower
-    }
-    if renames:
-        right = right.withColumnsRenamed(renames)
-    return left.join(right, on=keys, how=how)
-
-
 def lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str, columns: dict[str, str]) -> DataFrame:
     """Left-join ``right`` on ``left[left_key] == right[right_key]`` and bring
     ``columns`` (right name -> output name). Only the needed right columns are

@@ -117,9 +117,9 @@ def track_price_deviation(lines: DataFrame, track: DataFrame) -> DataFrame:
 def customers_without_purchases(customer: DataFrame, invoice: DataFrame, lines: DataFrame) -> DataFrame:
     """Customers with no invoice that has at least one line."""
     bought = invoice.select("InvoiceId", "CustomerId").join(lines.select("InvoiceId"), "InvoiceId", "left_semi")
-    return customer.join(bought.select("CustomerId"), "CustomerId", "left_anti").select("CustomerId", "Country", "City")
+    return customer.join(bought.select("CustomerId").distinct(), "CustomerId", "left_anti").select("CustomerId", "Country", "City")
 
 
 def tracks_never_sold(track: DataFrame, lines: DataFrame) -> DataFrame:
     """Catalog tracks that appear on no invoice line."""
-    return track.join(lines.select("TrackId"), "TrackId", "left_anti").select("TrackId", "AlbumId", "Name")
+    return track.join(lines.select("TrackId").distinct(), "TrackId", "left_anti").select("TrackId", "AlbumId", "Name")

@@ -27,7 +27,7 @@ from tallystar.functions.keys import composite_key, line_amount, threshold_flag,
 from tallystar.functions.money import MONEY_PRECISION, MONEY_SCALE, money
 from tallystar.operators.joins import invoices_with_customer, lookup, tracks_with_artist
 from tallystar.schemas import USER_EVENTS
-from tallystar.session import scratch_dir
+from tallystar.session import stored
 
 DEFAULT_TRIAL_THRESHOLD = 5.0
 PURCHASE = "purchase"
@@ -40,14 +40,6 @@ class MissingSourceError(FileNotFoundError):
     """A source table needed by the curated build is absent."""
 
 
-def lowercase_columns(df: DataFrame) -> DataFrame:
-    """Lower-case every column name; two names that collide are an error."""
-    lower = [c.lower() for c in df.columns]
-    if len(set(lower)) != len(lower):
-        raise ValueError(f"column names collide when lower-cased: {df.columns}")
-    return df.toDF(*lower)
-
-
 def resolve_column(df: DataFrame, fragment: str) -> str:
     """The first column whose lower-cased name contains ``fragment``."""
     for c in df.columns:
@@ -130,6 +122,12 @@ def lifetime_spend_by_user(events: DataFrame) -> DataFrame:
     )
 
 
+def _stored_spend(events: DataFrame) -> DataFrame:
+    """Spend per known user, written and read back: a join with a stored table
+    can be split where one user has many events, one with an aggregate cannot."""
+    return stored(lifetime_spend_by_user(events).where(F.col("user_id").isNotNull()), "user-spend")
+
+
 def _trial(user: Column, spend: Column, threshold: float) -> Column:
     return threshold_flag(user, spend, threshold)
 
@@ -150,11 +148,8 @@ def user_events(
         raise MissingSourceError(f"source tables missing: {missing}")
     events = _events_without_flag(sources)
     if materialize:
-        spark = events.sparkSession
-        folder = scratch_dir(spark, "joined-events")
-        events.write.parquet(folder)
-        events = spark.read.parquet(folder)
-    spend = lifetime_spend_by_user(events).where(F.col("user_id").isNotNull())
+        events = stored(events, "joined-events")
+    spend = _stored_spend(events)
     flagged = events.join(spend, "user_id", "left").withColumn(
         "is_trial_user", _trial(F.col("user_id"), F.col("lifetime_spend"), trial_threshold)
     )
@@ -163,7 +158,7 @@ def user_events(
 
 def customer_lifetime_spend(events: DataFrame) -> DataFrame:
     """Every curated row with its user's whole-history spend repeated on it."""
-    spend = lifetime_spend_by_user(events).where(F.col("user_id").isNotNull())
+    spend = _stored_spend(events)
     return events.select("event_id", "user_id", "total_amount").join(spend, "user_id", "left").select(
         "event_id", "user_id", "total_amount", "lifetime_spend"
     )

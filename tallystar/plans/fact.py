@@ -17,7 +17,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from tallystar.operators.load import FAILED, convert_by_name, loaded_rows, rejected_rows
 from tallystar.schemas import FACT_USER_EVENTS, FACT_REJECTS
@@ -43,7 +42,7 @@ def fact_rejects_of(converted: DataFrame) -> DataFrame:
     """The rejects of a ``converted_events`` result: the staged event id, the
     raw date texts and the names of the failing columns."""
     return rejected_rows(converted).select(
-        F.col("source_event_id").cast("bigint").alias("event_id"),
+        F.col("source_event_id").try_cast("bigint").alias("event_id"),
         F.col("source_invoice_date").cast("string").alias("invoice_date"),
         F.col("source_event_date").cast("string").alias("event_date"),
         F.col(FAILED).alias("failed_columns"),
@@ -67,16 +66,24 @@ def qualified(namespace: str, table: str) -> str:
 
 def replace_table(df: DataFrame, namespace: str, table: str) -> DataFrame:
     """Replace ``namespace.table`` with the rows of ``df`` and return the
-    stored table. Overwriting is idempotent, so a rerun after a failure leaves
-    exactly one copy."""
-    name = qualified(namespace, table)
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name)
-
-
-def create_typed_table(spark: SparkSession, namespace: str, table: str, schema: StructType) -> DataFrame:
-    """Create or replace an empty table of the given layout."""
-    return replace_table(spark.createDataFrame([], schema), namespace, table)
+    stored table.
+
+    The rows go to a new folder, and the table is pointed at it once they are
+    complete. A stopped write leaves the old version in place and nothing that
+    hinders a rerun, and ``df`` may read the table itself. Folders of earlier
+    versions stay until someone removes them."""
+    spark, name = df.sparkSession, qualified(namespace, table)
+    root = spark.catalog.getDatabase(quote(namespace)).locationUri.rstrip("/")
+    folder = f"{root}/{table}-versions/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    layout = lambda found: [(f.name, f.dataType) for f in found.schema]
+    if spark.catalog.tableExists(name) and layout(spark.table(name)) == layout(spark.read.parquet(folder)):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{folder}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
 
 
 def load_fact(spark: SparkSession, staged: DataFrame, namespace: str) -> dict[str, int]:
@@ -135,32 +142,17 @@ def merge_by_key(current: DataFrame, incoming: DataFrame, key: str = "event_id")
 
 
 def merge_into_table(spark: SparkSession, incoming: DataFrame, namespace: str, table: str, key: str = "event_id") -> DataFrame:
-    """Merge ``incoming`` into ``namespace.table`` by ``key``. The merged rows
-    are written to a fresh folder beside the table's data and the table is then
-    pointed at it, so the table is never read and overwritten by one job and a
-    failure leaves the old version in place."""
-    name = qualified(namespace, table)
-    current = spark.table(name)
-    location = (
-        spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location").first()["data_type"]
-    )
-    base = location.rstrip("/").rsplit("/version=", 1)[0]
-    target = f"{base}/version={uuid.uuid4().hex[:12]}"
-    merge_by_key(current, incoming, key).write.mode("error").parquet(target)
-    spark.sql(f"ALTER TABLE {name} SET LOCATION '{target}'")
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    """Merge ``incoming`` into ``namespace.table`` by ``key``, as a new version
+    of the table."""
+    return replace_table(merge_by_key(spark.table(qualified(namespace, table)), incoming, key), namespace, table)
 
 
-LOAD_REPORT = StructType([StructField("loaded", LongType()), StructField("rejected", LongType())])
 __all__ = [
     "FACT_REJECTS",
     "FACT_TABLE",
-    "LOAD_REPORT",
     "REJECT_TABLE",
     "STAGING_TABLE",
     "converted_events",
-    "create_typed_table",
     "ensure_namespace",
     "fact_rejects",
     "fact_rejects_of",
@@ -186,7 +178,11 @@ def read_by_name(spark: SparkSession, folders: list[str]) -> DataFrame:
     and the raw columns reject reports need."""
     if not folders:
         raise ValueError("no staged folders given")
-    parts = [converted_events(spark.read.parquet(f)) for f in folders]
+    # Folders may hold a raw column with different types; only its text is reported.
+    parts = [
+        p.withColumns({c: F.col(c).cast("string") for c in p.columns if c.startswith("source_")})
+        for p in (converted_events(spark.read.parquet(f)) for f in folders)
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -28,7 +28,6 @@ from tallystar.plans.fact import FACT_TABLE, ensure_namespace, load_fact, qualif
 from tallystar.session import run_concurrently
 from tallystar.sources.catalog import read_source_table, source_table_names
 from tallystar.sources.lake import CLEANED, RAW, read_snapshot, run_date_text, write_snapshot
-from tallystar.sources.tables import spread
 
 SILVER_DATASET = "user_events"
 
@@ -49,34 +48,26 @@ REFRESH_REPORT = StructType(
 )
 
 
-def land_source_snapshot(spark: SparkSession, source, lake_root: str, run_date) -> DataFrame:
+def land_source_snapshot(spark: SparkSession, source: str, lake_root: str, run_date) -> DataFrame:
     """Copy every base table of ``source`` unchanged into the bronze snapshot
     for ``run_date``; one report row per table landed. ``source`` is a
-    catalog namespace or a :class:`~tallystar.sources.sqlite.SqliteSource`.
+    catalog namespace.
     Each table is read and written by executors, the tables side by side;
     only names and counts reach the driver."""
     day = _dt.date.fromisoformat(run_date_text(run_date))
-    if isinstance(source, str):
-        names = source_table_names(spark, source)
-
-        def read(name: str) -> DataFrame:
-            return read_source_table(spark, source, name)
-
-    else:
-        names, read = source.table_names(), source.read
 
     def land(name: str):
-        df = read(name)
+        df = read_source_table(spark, source, name)
         path = write_snapshot(df, lake_root, RAW, name, day)
         return (name, day, spark.read.parquet(path).count(), len(df.columns))
 
-    report = run_concurrently([lambda n=n: land(n) for n in names])
+    report = run_concurrently([lambda n=n: land(n) for n in source_table_names(spark, source)])
     return spark.createDataFrame(report, LAND_REPORT)
 
 
 def bronze_sources(spark: SparkSession, lake_root: str, run_date) -> dict[str, DataFrame]:
     """The six tables the curated build reads, from one bronze date."""
-    return {name: spread(read_snapshot(spark, lake_root, RAW, name, run_date)) for name in SOURCES}
+    return {name: read_snapshot(spark, lake_root, RAW, name, run_date) for name in SOURCES}
 
 
 def build_silver(spark: SparkSession, lake_root: str, run_date, trial_threshold: float = DEFAULT_TRIAL_THRESHOLD) -> str:

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -42,6 +42,13 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/tallystar/{label}-{uuid.uuid4().hex[:16]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder below the shared folder and read it back."""
+    folder = scratch_dir(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def run_concurrently(steps: list[Callable[[], T]], workers: int = CONCURRENT_JOBS) -> list[T]:
     """Run independent steps, each of which submits its own Spark jobs, from
     a small pool of threads, and return their results in the given order.

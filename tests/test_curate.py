@@ -6,7 +6,6 @@ from __future__ import annotations
 import pytest
 
 from tallystar.plans import curate
-from tallystar.sources.tables import spread
 
 
 def _sources(spark, price_column="UnitPrice"):
@@ -66,11 +65,3 @@ def test_missing_table_or_price_column_is_refused(spark):
 def test_price_column_found_by_name_fragment(spark):
     rows = curate.user_events(_sources(spark, price_column="Line_UnitPrice"), materialize=False).collect()
     assert sorted(r.unit_price for r in rows if r.unit_price is not None)[0] == 0.49
-
-
-def test_spread_keeps_rows_and_only_widens_narrow_scans(spark):
-    narrow = spark.range(100).coalesce(1)
-    wide = spark.range(0, 100, 1, spark.sparkContext.defaultParallelism * 2)
-    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert spread(wide).rdd.getNumPartitions() == wide.rdd.getNumPartitions()
-    assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))

@@ -110,3 +110,14 @@ def test_convert_by_name_refuses_ambiguous_columns(spark):
     df = spark.createDataFrame([(1, 2)], "event_id long, EVENT_ID long")
     with pytest.raises(AmbiguousColumnError):
         convert_by_name(df, FACT_USER_EVENTS)
+
+
+def test_large_amounts_are_summed_exactly(spark):
+    df = spark.createDataFrame([(999_999_999_999.25,), (1e12,), (3e15,), (float("nan"),), (None,)], "x double")
+    assert df.agg(exact_sum(F.col("x"))).first()[0] == 999_999_999_999.25 + 1e12 + 3e15
+
+
+def test_an_amount_too_large_to_sum_stops_the_job(spark):
+    df = spark.createDataFrame([(1e30,)], "x double")
+    with pytest.raises(Exception, match="too large"):
+        df.agg(exact_sum(F.col("x"))).collect()

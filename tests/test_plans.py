@@ -153,3 +153,28 @@ def test_running_totals_match_batch(spark, data_root):
     assert as_multiset(got) == as_multiset(want)
     again = streaming.track_revenue(spark, staged_path, out).collect()
     assert as_multiset(again) == as_multiset(want)
+
+
+def test_a_table_is_replaced_after_a_merge_and_beside_leftovers(spark):
+    namespace = f"swap_{uuid.uuid4().hex[:8]}"
+    location = scratch_dir(spark, "swap")
+    factmod.ensure_namespace(spark, namespace, location)
+    rows = lambda *ids: spark.createDataFrame([(i, f"row {i}") for i in ids], "event_id long, name string")
+    # What a write that was stopped half-way leaves behind.
+    rows(9).write.parquet(f"{location}/facts")
+    ids = lambda df: sorted(r.event_id for r in df.collect())
+    assert ids(factmod.replace_table(rows(1, 2), namespace, "facts")) == [1, 2]
+    assert ids(factmod.merge_into_table(spark, rows(2, 3), namespace, "facts")) == [1, 2, 3]
+    assert ids(factmod.replace_table(rows(4), namespace, "facts")) == [4]
+    wider = rows(5).withColumn("more", F.lit(1))
+    assert factmod.replace_table(wider, namespace, "facts").columns == ["event_id", "name", "more"]
+
+
+def test_folders_with_text_and_timestamp_dates_load_together(spark):
+    root = scratch_dir(spark, "mixed")
+    good = "2024-01-02 03:04:05"
+    spark.createDataFrame([("1", good), ("abc", good), ("2", "junk")], "event_id string, invoice_date string").write.parquet(f"{root}/a")
+    spark.createDataFrame([(3, dt.datetime(2024, 1, 2))], "event_id long, invoice_date timestamp_ntz").write.parquet(f"{root}/b")
+    converted = factmod.read_by_name(spark, [f"{root}/a", f"{root}/b"])
+    rejects = {(r.event_id, r.invoice_date) for r in factmod.fact_rejects_of(converted).collect()}
+    assert rejects == {(None, good), (2, "junk")}
