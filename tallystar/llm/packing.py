@@ -17,8 +17,9 @@ from tallystar.llm.scratch import keep
 from tallystar.llm.shared import share
 from tallystar.llm.token_counts import byte_letters
 
-# How byte-level vocabularies split a text before byte pairs merge.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level vocabularies split a text before byte pairs merge. Runs are
+# possessive: giving characters back would never make them match.
+SPLIT_PATTERN = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
 # The id that ends every document.
 SEPARATOR = 0
 
@@ -134,11 +135,11 @@ def pack_documents(docs: DataFrame, definition: str, size: int = 2048, full: int
     shared = share(docs, encoding(definition))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = shared().encode
+        encode = shared().encode_to_numpy
         pieces: list[tuple] = []
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.array([*encode(text.as_py() or "", allowed_special="all"), SEPARATOR])
+                ids = np.append(encode(text.as_py() or "", allowed_special="all"), SEPARATOR)
                 pieces += [(doc_id, *piece) for piece in cut(ids, size)]
         if pieces:
             columns = [*zip(*pieces), range(len(pieces)), [0] * len(pieces), [0] * len(pieces)]
