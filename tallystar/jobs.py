@@ -3,12 +3,16 @@
 The folder holds one Parquet file (or folder) per table, named after the table:
 the operational store's eight tables and the staged curated extract. Every
 job reads those tables and returns a ``DataFrame``; jobs that write (snapshots,
-catalog tables, stream outputs) put their data in a fresh folder below the
-shared folder named by ``spark.checkpoint.dir`` and return what they stored.
+catalog tables, stream outputs) return what they stored.
 
 The typed fact is the staged extract converted by the fact loader; the
 reports build the fact and its dimensions from it lazily, so Spark plans each
 report as one job over the staged files.
+
+Jobs that write take the place to write to: ``lake_root`` for snapshots,
+``namespace`` for catalog tables, ``stream_root`` for a stream's output and
+checkpoints. Given the same place again, a job replaces what it wrote there, and
+a stream goes on where it stopped. Without one, each call takes a new place.
 """
 
 from __future__ import annotations
@@ -50,7 +54,10 @@ def _source_namespace(spark: SparkSession, data_dir: str) -> str:
     return catalog.register_source(spark, data_dir, _namespace("store"), location, OPERATIONAL_TABLES)
 
 
-def _star_namespace(spark: SparkSession) -> str:
+def _star_namespace(spark: SparkSession, given: str | None = None) -> str:
+    if given:
+        factmod.ensure_namespace(spark, given)
+        return given
     name = _namespace("star")
     factmod.ensure_namespace(spark, name, scratch_dir(spark, "warehouse"))
     return name
@@ -59,10 +66,10 @@ def _star_namespace(spark: SparkSession) -> str:
 # Curated layer and its pieces
 
 
-def build_user_events(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE, trial_threshold: float = 5.0) -> DataFrame:
+def build_user_events(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE, trial_threshold: float = 5.0, lake_root: str | None = None) -> DataFrame:
     """Land the sources for ``run_date``, build the curated table from that
     bronze date, write it as the silver snapshot and return the snapshot."""
-    root = scratch_dir(spark, "lake")
+    root = lake_root or scratch_dir(spark, "lake")
     refresh.land_source_snapshot(spark, _source_namespace(spark, data_dir), root, run_date)
     refresh.build_silver(spark, root, run_date, trial_threshold)
     return lake.read_snapshot(spark, root, lake.CLEANED, refresh.SILVER_DATASET, run_date)
@@ -97,11 +104,11 @@ def line_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_lifetime_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curate.customer_lifetime_spend(curate.user_events(_sources(spark, data_dir)))
+    return curate.customer_lifetime_spend(curate.joined_events(_sources(spark, data_dir)))
 
 
 def trial_user_flags(spark: SparkSession, data_dir: str, trial_threshold: float = 5.0) -> DataFrame:
-    return curate.trial_user_flags(curate.user_events(_sources(spark, data_dir), trial_threshold), trial_threshold)
+    return curate.trial_user_flags(curate.joined_events(_sources(spark, data_dir)), trial_threshold)
 
 
 def invoice_session_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,10 +163,10 @@ def tracks_never_sold(spark: SparkSession, data_dir: str) -> DataFrame:
 # Fact load
 
 
-def load_fact_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_fact_user_events(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Replace the fact (and its reject table) from the staged extract and
     return the stored fact."""
-    ns = _star_namespace(spark)
+    ns = _star_namespace(spark, namespace)
     staged = lake.scan_prefix(spark, table_path(data_dir, STAGED_EVENTS))
     factmod.load_fact(spark, staged, ns)
     return spark.table(factmod.qualified(ns, factmod.FACT_TABLE))
@@ -169,8 +176,8 @@ def load_fact_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return factmod.fact_rejects(_t(spark, data_dir, STAGED_EVENTS))
 
 
-def load_fact_via_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    ns = _star_namespace(spark)
+def load_fact_via_staging(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    ns = _star_namespace(spark, namespace)
     factmod.load_fact_via_staging(spark, _t(spark, data_dir, STAGED_EVENTS), ns)
     return spark.table(factmod.qualified(ns, factmod.FACT_TABLE))
 
@@ -190,18 +197,18 @@ def fact_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 # Dimensions
 
 
-def build_dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    ns = _star_namespace(spark)
+def build_dim_user(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    ns = _star_namespace(spark, namespace)
     return factmod.replace_table(dimensions.dim_user(_fact(spark, data_dir)), ns, "dim_user")
 
 
-def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    ns = _star_namespace(spark)
+def build_dim_date(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    ns = _star_namespace(spark, namespace)
     return factmod.replace_table(dimensions.dim_date(_fact(spark, data_dir)), ns, "dim_date")
 
 
-def build_dim_track(spark: SparkSession, data_dir: str) -> DataFrame:
-    ns = _star_namespace(spark)
+def build_dim_track(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    ns = _star_namespace(spark, namespace)
     return factmod.replace_table(dimensions.dim_track(_fact(spark, data_dir)), ns, "dim_track")
 
 
@@ -217,8 +224,7 @@ def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_month_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _fact(spark, data_dir)
-    return reports.revenue_by_month_country(f, dimensions.dim_user(f))
+    return reports.revenue_by_month_country(_fact(spark, data_dir))
 
 
 def top_users(spark: SparkSession, data_dir: str, k: int = reports.DEFAULT_K) -> DataFrame:
@@ -234,13 +240,11 @@ def top_tracks(spark: SparkSession, data_dir: str, k: int = reports.DEFAULT_K) -
 
 
 def monthly_track_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _fact(spark, data_dir)
-    return reports.monthly_track_revenue(f, dimensions.dim_track(f))
+    return reports.monthly_track_revenue(_fact(spark, data_dir))
 
 
 def top_tracks_per_month(spark: SparkSession, data_dir: str, k: int = reports.DEFAULT_K) -> DataFrame:
-    f = _fact(spark, data_dir)
-    return reports.top_tracks_per_month(reports.monthly_track_revenue_rows(f, dimensions.dim_track(f)), k)
+    return reports.top_tracks_per_month(reports.monthly_track_revenue_rows(_fact(spark, data_dir)), k)
 
 
 def daily_revenue_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,8 +261,7 @@ def weekly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _fact(spark, data_dir)
-    return reports.revenue_by_country(f, dimensions.dim_user(f))
+    return reports.revenue_by_country(_fact(spark, data_dir))
 
 
 def revenue_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,14 +306,13 @@ def invoice_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     f = _fact(spark, data_dir)
-    du, dt = dimensions.dim_user(f), dimensions.dim_track(f)
     return reports.revenue_reconciliation(
         f,
-        du,
-        dt,
-        reports.revenue_by_month_country(f, du),
+        dimensions.dim_user(f),
+        dimensions.dim_track(f),
+        reports.revenue_by_month_country(f),
         reports.weekend_revenue(f),
-        reports.monthly_track_revenue_rows(f, dt),
+        reports.monthly_track_revenue_rows(f),
     )
 
 
@@ -321,38 +323,49 @@ def list_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.list_source_tables(spark, _source_namespace(spark, data_dir))
 
 
-def land_source_snapshot(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    return refresh.land_source_snapshot(spark, _source_namespace(spark, data_dir), scratch_dir(spark, "lake"), run_date)
+def land_source_snapshot(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE, lake_root: str | None = None) -> DataFrame:
+    root = lake_root or scratch_dir(spark, "lake")
+    return refresh.land_source_snapshot(spark, _source_namespace(spark, data_dir), root, run_date)
 
 
-def refresh_star_schema(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE, trial_threshold: float = 5.0) -> DataFrame:
-    return refresh.refresh_star_schema(
-        spark, _source_namespace(spark, data_dir), scratch_dir(spark, "lake"), _star_namespace(spark), run_date, trial_threshold
-    )
+def refresh_star_schema(
+    spark: SparkSession,
+    data_dir: str,
+    run_date=DEFAULT_RUN_DATE,
+    trial_threshold: float = 5.0,
+    lake_root: str | None = None,
+    namespace: str | None = None,
+) -> DataFrame:
+    source, star = _source_namespace(spark, data_dir), _star_namespace(spark, namespace)
+    return refresh.refresh_star_schema(spark, source, lake_root or scratch_dir(spark, "lake"), star, run_date, trial_threshold)
 
 
 # Streams
 
 
-def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = streaming.fact_append(spark, table_path(data_dir, STAGED_EVENTS), scratch_dir(spark, "stream-fact"))
-    return out["fact"]
+def stream_fact_append(
+    spark: SparkSession, data_dir: str, stream_root: str | None = None, namespace: str | None = None
+) -> DataFrame:
+    root = stream_root or scratch_dir(spark, "stream-fact")
+    return streaming.fact_append(spark, table_path(data_dir, STAGED_EVENTS), root, _star_namespace(spark, namespace))["fact"]
 
 
-def stream_track_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streaming.track_revenue(spark, table_path(data_dir, STAGED_EVENTS), scratch_dir(spark, "stream-tracks"))
+def stream_track_revenue(spark: SparkSession, data_dir: str, stream_root: str | None = None) -> DataFrame:
+    return streaming.track_revenue(spark, table_path(data_dir, STAGED_EVENTS), stream_root or scratch_dir(spark, "stream-tracks"))
 
 
-def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streaming.daily_revenue(spark, table_path(data_dir, STAGED_EVENTS), scratch_dir(spark, "stream-daily"))
+def stream_daily_revenue(spark: SparkSession, data_dir: str, stream_root: str | None = None) -> DataFrame:
+    return streaming.daily_revenue(spark, table_path(data_dir, STAGED_EVENTS), stream_root or scratch_dir(spark, "stream-daily"))
 
 
-def stream_customer_spend(spark: SparkSession, data_dir: str, trial_threshold: float = 5.0) -> DataFrame:
+def stream_customer_spend(
+    spark: SparkSession, data_dir: str, trial_threshold: float = 5.0, stream_root: str | None = None
+) -> DataFrame:
     return streaming.customer_spend(
         spark,
         table_path(data_dir, "invoice_line"),
         _t(spark, data_dir, "invoice"),
-        scratch_dir(spark, "stream-customers"),
+        stream_root or scratch_dir(spark, "stream-customers"),
         trial_threshold,
     )
 
@@ -376,3 +389,16 @@ def revenue_by_media_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.repeat_purchase_rate(_fact(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.cohort_retention(_fact(spark, data_dir))
+
+
+def sales_by_support_rep(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = [_t(spark, data_dir, name) for name in ("staff", "store_customer", "invoice", "invoice_line")]
+    return reports.sales_by_support_rep(*tables)
+
+
+def late_invoice_report(spark: SparkSession, data_dir: str, min_days: int = 30) -> DataFrame:
+    return reports.late_invoices_by_month(_t(spark, data_dir, "invoice"), _t(spark, data_dir, "invoice_line"), min_days)

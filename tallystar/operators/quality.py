@@ -8,16 +8,23 @@ so no report multiplies rows, and every grouped count is combined map-side.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.dates import parse_datetime_text, trim_space
+from tallystar.functions.dates import parse_datetime_text
+from tallystar.session import stored
 
 
 def _present(df: DataFrame, key: str, flag: str) -> DataFrame:
     """``(key, flag=True)`` once per key of ``df``; joining it on the left
-    marks matched rows without repeating them."""
-    return df.select(F.col(key)).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
+    marks matched rows without repeating them. The keys are written and read
+    back, because Spark can split a key with many rows in a join with a stored
+    table but not in one with an aggregate."""
+    keys = df.select(F.col(key)).where(F.col(key).isNotNull()).distinct()
+    return stored(keys, "known-keys").withColumn(flag, F.lit(True))
 
 
 def orphan_lines(lines: DataFrame, invoice: DataFrame, track: DataFrame) -> DataFrame:
@@ -39,13 +46,15 @@ def orphan_lines(lines: DataFrame, invoice: DataFrame, track: DataFrame) -> Data
 
 def duplicate_lines(lines: DataFrame, key: str = "InvoiceLineId") -> DataFrame:
     """Keys held by two or more rows: how many, and whether all copies are
-    equal in every column (nulls equal to nulls). Rows are first counted per
-    distinct whole row, so the check never holds a key's copies together."""
-    whole = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("__n"))
-    per_key = whole.groupBy(key).agg(
-        F.sum("__n").alias("copies"), (F.count(F.lit(1)) == 1).alias("identical")
-    )
-    return per_key.where(F.col("copies") > 1).select(key, F.col("copies").cast("bigint"), "identical")
+    equal in every column (nulls equal to nulls). Copies are equal in a column
+    if its least and greatest value are the same and all or none are null, so
+    one grouped pass is enough and never holds a key's copies together."""
+    copies = F.count(F.lit(1))
+    same = [
+        F.min(c).eqNullSafe(F.max(c)) & F.count(c).isin(F.lit(0), copies) for c in lines.columns if c != key
+    ]
+    per_key = lines.groupBy(key).agg(copies.alias("copies"), reduce(and_, same, F.lit(True)).alias("identical"))
+    return per_key.where(F.col("copies") > 1)
 
 
 def unparseable_dates(invoice: DataFrame) -> DataFrame:
@@ -90,13 +99,16 @@ def catalog_link_gaps(track: DataFrame, album: DataFrame, artist: DataFrame) ->
 
 
 def country_spelling_variants(customer: DataFrame) -> DataFrame:
-    """Raw country values that collide once white space is trimmed and case
-    is folded, with the number of customers spelling each one that way."""
+    """Raw country values that collide once white space of any kind is trimmed
+    and case is folded, with the number of customers spelling each one that way.
+    Upper case comes first, as only it makes "ß" and "ss" the same. Trimming
+    stands between the two, because Spark drops an ``upper`` right inside a ``lower``."""
+    trimmed = F.regexp_replace(F.upper("variant"), r"(?U)^\s+|\s+$", "")
     raw = (
         customer.where(F.col("Country").isNotNull())
         .groupBy(F.col("Country").alias("variant"))
         .agg(F.count(F.lit(1)).alias("customers"))
-        .withColumn("normalized", F.lower(trim_space(F.col("variant"))))
+        .withColumn("normalized", F.lower(trimmed))
     )
     shared = raw.groupBy("normalized").agg(F.count(F.lit(1)).alias("__spellings")).where(F.col("__spellings") > 1)
     return raw.join(shared, "normalized", "left_semi").select("normalized", "variant", "customers")

@@ -79,7 +79,12 @@ def line_amounts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _events_without_flag(sources: dict[str, DataFrame]) -> DataFrame:
+def joined_events(sources: dict[str, DataFrame]) -> DataFrame:
+    """The curated rows before the trial flag: every line with its invoice,
+    customer and catalog columns."""
+    missing = [name for name in SOURCES if name not in sources]
+    if missing:
+        raise MissingSourceError(f"source tables missing: {missing}")
     lines = sources["invoice_line"]
     price = resolve_column(lines, PRICE_FRAGMENT)
     buyers = invoices_with_customer(sources["invoice"], sources["store_customer"])
@@ -143,10 +148,7 @@ def user_events(
     executors), so the five lookups and their shuffles of the line table run
     once, and a lost executor recomputes nothing upstream of them; without it
     Spark plans both uses from the sources."""
-    missing = [name for name in SOURCES if name not in sources]
-    if missing:
-        raise MissingSourceError(f"source tables missing: {missing}")
-    events = _events_without_flag(sources)
+    events = joined_events(sources)
     if materialize:
         events = stored(events, "joined-events")
     spend = _stored_spend(events)
@@ -158,8 +160,8 @@ def user_events(
 
 def customer_lifetime_spend(events: DataFrame) -> DataFrame:
     """Every curated row with its user's whole-history spend repeated on it."""
-    spend = _stored_spend(events)
-    return events.select("event_id", "user_id", "total_amount").join(spend, "user_id", "left").select(
+    events = stored(events.select("event_id", "user_id", "total_amount"), "event-amounts")
+    return events.join(_stored_spend(events), "user_id", "left").select(
         "event_id", "user_id", "total_amount", "lifetime_spend"
     )
 

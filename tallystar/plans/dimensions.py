@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.calendar import day_name, day_name_short, is_weekend, month_name, month_short
-from tallystar.functions.money import exact_mean, exact_sum
+from tallystar.functions.money import exact_mean, exact_sum, money
 from tallystar.schemas import DIM_DATE, DIM_TRACK, DIM_USER
 
 TRACK_KEYS = ["track_id", "album_id", "artist_id"]
@@ -31,39 +31,49 @@ def _typed(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def activity_aggregates(amount: str = "total_amount") -> list[Column]:
-    """First and last event date, rows, distinct orders, exact revenue and the
-    exact mean line amount: the measures both fact-derived dimensions share."""
-    return [
-        F.min("event_date").alias("first_event_date"),
-        F.max("event_date").alias("last_event_date"),
-        F.count(F.lit(1)).alias("total_events"),
-        F.count_distinct("invoice_id").alias("total_orders"),
-        exact_sum(F.col(amount)).alias("__revenue"),
-        exact_mean(F.col(amount)).alias("__mean"),
-    ]
-
-
 def dim_user(fact: DataFrame) -> DataFrame:
     """One row per user id of the fact (the null user included): activity
     dates, events, orders, spend, the mean line amount (per line, not per
     order), the greatest country and city taken independently, and whether any
-    row was flagged as a trial user."""
-    out = fact.groupBy("user_id").agg(
-        *activity_aggregates(),
+    row was flagged as a trial user.
+
+    Spark sorts its input to find the greatest text, so rows are first summed
+    per order and place, which it does by hashing; only the sums are sorted."""
+    amount = money(F.col("total_amount"))
+    orders = fact.groupBy("user_id", "invoice_id", "country", "city").agg(
+        F.min("event_date").alias("first_event_date"),
+        F.max("event_date").alias("last_event_date"),
+        F.count(F.lit(1)).alias("events"),
+        F.sum(amount).alias("spend"),
+        F.count(amount).alias("priced"),
+        F.max("is_trial_user").alias("is_trial_user"),
+    )
+    spend = F.sum("spend").cast("double")
+    out = orders.groupBy("user_id").agg(
+        F.min("first_event_date").alias("first_event_date"),
+        F.max("last_event_date").alias("last_event_date"),
+        F.sum("events").alias("total_events"),
+        F.count_distinct("invoice_id").alias("total_orders"),
+        spend.alias("total_spend"),
+        F.try_divide(spend, F.sum("priced").cast("double")).alias("avg_order_value"),
         F.max("country").alias("country"),
         F.max("city").alias("city"),
         F.max("is_trial_user").alias("is_trial_user"),
     )
-    out = out.withColumnsRenamed({"__revenue": "total_spend", "__mean": "avg_order_value"})
     return _typed(out, DIM_USER)
 
 
 def dim_track(fact: DataFrame) -> DataFrame:
     """One row per (track, album, artist) of the fact, null keys grouping
     together: activity dates, events, orders, revenue and mean line revenue."""
-    out = fact.groupBy(*TRACK_KEYS).agg(*activity_aggregates())
-    out = out.withColumnsRenamed({"__revenue": "total_revenue", "__mean": "avg_line_revenue"})
+    out = fact.groupBy(*TRACK_KEYS).agg(
+        F.min("event_date").alias("first_event_date"),
+        F.max("event_date").alias("last_event_date"),
+        F.count(F.lit(1)).alias("total_events"),
+        F.count_distinct("invoice_id").alias("total_orders"),
+        exact_sum(F.col("total_amount")).alias("total_revenue"),
+        exact_mean(F.col("total_amount")).alias("avg_line_revenue"),
+    )
     return _typed(out, DIM_TRACK)
 
 

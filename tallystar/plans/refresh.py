@@ -95,7 +95,7 @@ def refresh_star_schema(
     trial_threshold: float = DEFAULT_TRIAL_THRESHOLD,
 ) -> DataFrame:
     """Run the four steps for ``run_date``, landing from ``source`` (a catalog
-    namespace or a SQLite source); one row per written table with its layer
+    namespace); one row per written table with its layer
     and row count."""
     day = run_date_text(run_date)
     report: list[tuple[str, str, int]] = []

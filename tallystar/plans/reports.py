@@ -8,10 +8,11 @@ plans small at scale without changing any result:
   one matches none. Reports therefore compute the calendar attributes from
   ``event_date`` with the same column functions that build the dimension, and
   drop undated rows, instead of joining the calendar.
-* A join of the fact to a dimension that is itself an aggregate of the fact is
-  replaced by aggregating the fact down to the dimension's key first (combined
-  map-side), then joining the much smaller result. A best-selling track or a
-  large account is then one partial sum per task rather than a hot join key.
+* A dimension is itself an aggregate of the fact, so a report that needs one of
+  its attributes does not join it. The fact is read once and summed by the key
+  and that attribute together (combined map-side), and the attribute's final
+  value is found among the few sums of each key. A best-selling track or a large
+  account is then one partial sum per task rather than a hot join key.
 
 Sums of money stay exact decimals until the final aggregate and are returned
 as doubles.
@@ -23,6 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.calendar import is_weekend, iso_week_start, month_name
+from tallystar.functions.dates import parse_datetime_text
+from tallystar.functions.keys import line_amount, with_default
 from tallystar.functions.money import MONEY_PRECISION, MONEY_SCALE, money
 from tallystar.plans.dimensions import TRACK_KEYS
 
@@ -44,18 +47,17 @@ def dated(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("event_date").isNotNull())
 
 
-def revenue_by_month_country(fact: DataFrame, dim_user: DataFrame) -> DataFrame:
-    """``year, month, month_name, country, revenue`` with the country taken
-    from the user dimension; ordered by month, then revenue descending."""
-    monthly = (
-        dated(fact)
-        .where(F.col("user_id").isNotNull())
-        .groupBy("user_id", F.year("event_date").alias("year"), F.month("event_date").alias("month"))
+def revenue_by_month_country(fact: DataFrame) -> DataFrame:
+    """``year, month, month_name, country, revenue`` with the country the user
+    dimension gives; ordered by month, then revenue descending."""
+    sums = (
+        fact.where(F.col("user_id").isNotNull())
+        .groupBy("user_id", F.year("event_date").alias("year"), F.month("event_date").alias("month"), "country")
         .agg(_money_sum().alias("revenue"))
     )
-    users = dim_user.where(F.col("user_id").isNotNull()).select("user_id", "country")
-    joined = monthly.join(users, "user_id")
-    out = joined.groupBy("year", "month", "country").agg(F.sum("revenue").alias("revenue"))
+    # A user's country comes from all of that user's rows, undated ones too.
+    settled = sums.withColumn("country", F.max("country").over(Window.partitionBy("user_id")))
+    out = settled.where(F.col("year").isNotNull()).groupBy("year", "month", "country").agg(F.sum("revenue").alias("revenue"))
     return out.select(
         "year",
         "month",
@@ -91,22 +93,26 @@ def top_tracks(dim_track: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     )
 
 
-def monthly_track_revenue_rows(fact: DataFrame, dim_track: DataFrame) -> DataFrame:
+def monthly_track_revenue_rows(fact: DataFrame) -> DataFrame:
     """The rows of ``monthly_track_revenue`` without its ordering, for plans
     that rank or aggregate them further and need no global sort.
 
-    The fact joins the track dimension on ``track_id`` alone, so a fact row
-    counts once per dimension row of its track. The fact is summed per track
-    and month first and each sum is multiplied by the track's number of
-    dimension rows, which is the same exact total without repeating rows."""
-    monthly = (
-        dated(fact)
-        .where(F.col("track_id").isNotNull())
-        .groupBy(F.year("event_date").alias("year"), F.month("event_date").alias("month"), "track_id")
+    A fact row counts once for every row its track has in the track dimension,
+    that is, for every album and artist the track was sold under. The sums per
+    track are therefore multiplied by the number of those listings."""
+    sums = (
+        fact.where(F.col("track_id").isNotNull())
+        .groupBy(*TRACK_KEYS, F.year("event_date").alias("year"), F.month("event_date").alias("month"))
         .agg(_money_sum().alias("revenue"))
     )
-    listings = dim_track.where(F.col("track_id").isNotNull()).groupBy("track_id").agg(F.count(F.lit(1)).alias("listings"))
-    return monthly.join(listings, "track_id").select(
+    listings = F.size(F.collect_set(F.struct("album_id", "artist_id")).over(Window.partitionBy("track_id")))
+    monthly = (
+        sums.withColumn("listings", listings)
+        .where(F.col("year").isNotNull())
+        .groupBy("year", "month", "track_id", "listings")
+        .agg(F.sum("revenue").alias("revenue"))
+    )
+    return monthly.select(
         "year",
         "month",
         "track_id",
@@ -114,10 +120,10 @@ def monthly_track_revenue_rows(fact: DataFrame, dim_track: DataFrame) -> DataFra
     )
 
 
-def monthly_track_revenue(fact: DataFrame, dim_track: DataFrame) -> DataFrame:
+def monthly_track_revenue(fact: DataFrame) -> DataFrame:
     """Revenue of every track sold in each month, with no limit, ordered by
     month, then revenue descending, then track."""
-    return monthly_track_revenue_rows(fact, dim_track).orderBy(
+    return monthly_track_revenue_rows(fact).orderBy(
         "year", "month", F.desc_nulls_last("revenue"), F.asc_nulls_last("track_id")
     )
 
@@ -173,15 +179,18 @@ def weekly_revenue(fact: DataFrame) -> DataFrame:
     return out.select("week_start", _to_double("revenue").alias("revenue"), "events")
 
 
-def revenue_by_country(fact: DataFrame, dim_user: DataFrame) -> DataFrame:
-    """Lifetime revenue, users and events per user-dimension country."""
-    per_user = (
+def revenue_by_country(fact: DataFrame) -> DataFrame:
+    """Lifetime revenue, users and events per country, each user counted under
+    the country the user dimension gives."""
+    sums = (
         fact.where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
+        .groupBy("user_id", "country")
         .agg(_money_sum().alias("revenue"), F.count(F.lit(1)).alias("events"))
     )
-    users = dim_user.where(F.col("user_id").isNotNull()).select("user_id", "country")
-    out = per_user.join(users, "user_id").groupBy("country").agg(
+    per_user = sums.groupBy("user_id").agg(
+        F.max("country").alias("country"), F.sum("revenue").alias("revenue"), F.sum("events").alias("events")
+    )
+    out = per_user.groupBy("country").agg(
         F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("users"), F.sum("events").alias("events")
     )
     return out.select(
@@ -416,3 +425,105 @@ def refunds_by_month(fact: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("users"),
     )
     return out.select("year", "month", "refund_lines", _to_double("refunded").alias("refunded_amount"), "orders", "users")
+
+
+def cohort_retention(fact: DataFrame) -> DataFrame:
+    """How many of the users who first bought in one month buy again in each
+    later month, and what they spend.
+
+    Rows are summed per user and month before a user's first month is looked
+    up, so the window sees at most one row per month of each user."""
+    month = F.trunc("event_date", "month")
+    bought = (
+        dated(fact)
+        .where(F.col("user_id").isNotNull())
+        .groupBy("user_id", month.alias("month"))
+        .agg(_money_sum().alias("revenue"))
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
+    )
+    months = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    active = bought.groupBy("cohort_month", months.cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_users"), F.sum("revenue").alias("revenue")
+    )
+    # Everyone in a cohort bought in its first month.
+    everyone = F.max(F.when(F.col("months_since") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_users", everyone).select(
+        "cohort_month",
+        "months_since",
+        "cohort_users",
+        "active_users",
+        (F.col("active_users") / F.col("cohort_users")).alias("retention"),
+        _to_double("revenue").alias("revenue"),
+    )
+
+
+def sales_by_support_rep(staff: DataFrame, customer: DataFrame, invoice: DataFrame, lines: DataFrame) -> DataFrame:
+    """Customers, orders and revenue per support representative. Sales whose
+    invoice, customer or representative is unknown fall in the null row.
+
+    Lines are summed per invoice and invoices per customer before each lookup,
+    so a large order or account is never a hot join key."""
+    amount = line_amount(with_default(F.col("Quantity"), 1), F.col("UnitPrice"))
+    per_invoice = lines.groupBy("InvoiceId").agg(F.sum(money(amount)).alias("revenue"))
+    per_customer = (
+        per_invoice.join(invoice.select("InvoiceId", "CustomerId"), "InvoiceId", "left")
+        .groupBy("CustomerId")
+        .agg(F.sum("revenue").alias("revenue"), F.count("InvoiceId").alias("orders"))
+    )
+    reps = customer.select("CustomerId", F.col("SupportRepId").alias("support_rep_id"))
+    sales = per_customer.join(reps, "CustomerId", "left").select("support_rep_id", F.lit(0).alias("customers"), "orders", "revenue")
+    served = reps.select("support_rep_id", F.lit(1).alias("customers"), F.lit(0).alias("orders"), F.lit(None).cast(_DECIMAL).alias("revenue"))
+    totals = sales.unionByName(served).groupBy("support_rep_id").agg(
+        F.sum("customers").alias("customers"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")
+    )
+    names = staff.select(
+        F.col("StaffId").alias("support_rep_id"),
+        F.col("FirstName").alias("first_name"),
+        F.col("LastName").alias("last_name"),
+        F.col("Title").alias("title"),
+    )
+    return totals.join(names, "support_rep_id", "left").select(
+        "support_rep_id", "first_name", "last_name", "title", "customers", "orders",
+        F.coalesce(_to_double("revenue"), F.lit(0.0)).alias("revenue"),
+    )
+
+
+# Invoice ids per window partition when neighbouring invoices are compared.
+IDS_PER_BLOCK = 100_000
+
+
+def late_invoices_by_month(invoice: DataFrame, lines: DataFrame, min_days: int = 30, reach: int = 10) -> DataFrame:
+    """Invoices entered late, per month of entry, with the revenue they add to
+    months already reported.
+
+    Ids are handed out in order of entry, so an invoice was entered around the
+    middle date of the others whose ids lie within ``reach`` of its own. It is
+    late if its own date is over ``min_days`` days before that. Ids are cut into
+    blocks, each with the few ids beyond its borders, so that no task has to
+    sort all invoices."""
+    key, block = F.col("InvoiceId"), lambda c: F.floor(c / IDS_PER_BLOCK)
+    dates = invoice.select("InvoiceId", parse_datetime_text(F.col("InvoiceDate")).cast("date").alias("day"))
+    blocks = F.array_distinct(F.array(block(key - reach), block(key), block(key + reach)))
+    near = dates.where(F.col("day").isNotNull()).withColumn("block", F.explode(blocks))
+    by_id = Window.partitionBy("block").orderBy("InvoiceId")
+    others = F.sort_array(
+        F.concat(
+            F.collect_list("day").over(by_id.rangeBetween(-reach, -1)),
+            F.collect_list("day").over(by_id.rangeBetween(1, reach)),
+        )
+    )
+    middle = F.get("others", F.floor((F.size("others") - 1) / 2).cast("int"))
+    judged = (
+        near.withColumn("others", others)
+        .where(F.col("block") == block(key))
+        .select("InvoiceId", "day", F.coalesce(middle, F.col("day")).alias("entered"))
+        .withColumn("late", F.date_diff("entered", "day") > min_days)
+    )
+    amount = line_amount(with_default(F.col("Quantity"), 1), F.col("UnitPrice"))
+    amounts = lines.groupBy("InvoiceId").agg(F.sum(money(amount)).alias("amount"))
+    out = judged.join(amounts, "InvoiceId", "left").groupBy(F.year("entered").alias("year"), F.month("entered").alias("month")).agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.count_if("late").alias("late_invoices"),
+        F.sum(F.when(F.col("late"), F.col("amount"))).alias("late_revenue"),
+    )
+    return out.withColumn("late_revenue", F.coalesce(_to_double("late_revenue"), F.lit(0.0)))

@@ -13,12 +13,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallystar.functions.keys import line_amount, threshold_flag, with_default
 from tallystar.functions.money import MONEY_PRECISION, MONEY_SCALE, money
-from tallystar.plans.fact import converted_events, fact_rejects_of
+from tallystar.plans.fact import FACT_TABLE, REJECT_TABLE, converted_events, fact_rejects_of, qualified
 from tallystar.operators.load import loaded_rows
 from tallystar.schemas import FACT_USER_EVENTS
 
-# Files a single batch takes from the landing folder.
-FILES_PER_BATCH = 64
+# Files a single batch takes from the landing folder. Every batch rewrites the
+# running totals and reads the fixed tables again, so batches are large.
+FILES_PER_BATCH = 10_000
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -30,12 +31,12 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isFile()
 
 
-def arriving(spark: SparkSession, path: str) -> DataFrame:
+def arriving(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Rows of the Parquet files arriving in the folder ``path``, with the
     schema of the files already there. A path naming one file is watched as
     that file's name within its folder."""
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if _is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -50,22 +51,32 @@ def run_to_end(writer: DataStreamWriter) -> None:
         raise query.exception()
 
 
-def fact_append(spark: SparkSession, staged_path: str, out_root: str) -> dict[str, DataFrame]:
-    """Convert arriving staged rows and append the kept rows to the fact
-    folder and the rest to the reject folder. Returns both, read back."""
-    converted = converted_events(arriving(spark, staged_path))
+def fact_append(
+    spark: SparkSession, staged_path: str, out_root: str, namespace: str, files_per_batch: int = FILES_PER_BATCH
+) -> dict[str, DataFrame]:
+    """Convert arriving staged rows and append the kept rows to the fact table
+    of ``namespace`` and the rest to its reject table. Returns both tables.
+
+    The tables' files and the checkpoints lie below ``out_root``; called again
+    with the same places, the stream goes on where it stopped. The stream keeps
+    its own list of finished files, so nothing else may write to its tables."""
+    converted = converted_events(arriving(spark, staged_path, files_per_batch))
     outputs = {
-        "fact": loaded_rows(converted, FACT_USER_EVENTS),
-        "rejects": fact_rejects_of(converted),
+        "fact": (FACT_TABLE, loaded_rows(converted, FACT_USER_EVENTS)),
+        "rejects": (REJECT_TABLE, fact_rejects_of(converted)),
     }
-    for name, df in outputs.items():
-        run_to_end(
-            df.writeStream.format("parquet")
-            .outputMode("append")
-            .option("path", f"{out_root}/{name}")
-            .option("checkpointLocation", f"{out_root}/_checkpoints/{name}")
+    for name, (table, df) in outputs.items():
+        writer = df.writeStream.trigger(availableNow=True)
+        query = writer.toTable(
+            qualified(namespace, table),
+            format="parquet",
+            outputMode="append",
+            path=f"{out_root}/{name}",
+            checkpointLocation=f"{out_root}/_checkpoints/{name}",
         )
-    return {name: spark.read.parquet(f"{out_root}/{name}") for name in outputs}
+        query.awaitTermination()
+        spark.catalog.refreshTable(qualified(namespace, table))
+    return {name: spark.table(qualified(namespace, table)) for name, (table, _) in outputs.items()}
 
 
 def _running_totals(totals: DataFrame, out_root: str, name: str) -> DataFrame:
@@ -85,25 +96,25 @@ def _running_totals(totals: DataFrame, out_root: str, name: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def _kept_fact_rows(spark: SparkSession, staged_path: str) -> DataFrame:
-    return loaded_rows(converted_events(arriving(spark, staged_path)), FACT_USER_EVENTS)
+def _kept_fact_rows(spark: SparkSession, staged_path: str, files_per_batch: int) -> DataFrame:
+    return loaded_rows(converted_events(arriving(spark, staged_path, files_per_batch)), FACT_USER_EVENTS)
 
 
-def track_revenue(spark: SparkSession, staged_path: str, out_root: str) -> DataFrame:
+def track_revenue(spark: SparkSession, staged_path: str, out_root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Running revenue and events per track over the loadable staged rows."""
-    totals = _kept_fact_rows(spark, staged_path).groupBy("track_id").agg(
+    totals = _kept_fact_rows(spark, staged_path, files_per_batch).groupBy("track_id").agg(
         F.sum(money(F.col("total_amount"))).alias("revenue"), F.count(F.lit(1)).alias("total_events")
     )
     out = _running_totals(totals, out_root, "track_revenue")
     return out.select("track_id", F.col("revenue").cast("double").alias("total_revenue"), "total_events")
 
 
-def daily_revenue(spark: SparkSession, staged_path: str, out_root: str) -> DataFrame:
+def daily_revenue(spark: SparkSession, staged_path: str, out_root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Running revenue and events per event date. No watermark is set: a row
     arriving any number of days late still counts, and the state holds one
     entry per calendar day."""
     totals = (
-        _kept_fact_rows(spark, staged_path)
+        _kept_fact_rows(spark, staged_path, files_per_batch)
         .where(F.col("event_date").isNotNull())
         .groupBy("event_date")
         .agg(F.sum(money(F.col("total_amount"))).alias("revenue"), F.count(F.lit(1)).alias("events"))
@@ -112,12 +123,19 @@ def daily_revenue(spark: SparkSession, staged_path: str, out_root: str) -> DataF
     return out.select("event_date", F.col("revenue").cast("double").alias("revenue"), "events")
 
 
-def customer_spend(spark: SparkSession, lines_path: str, invoice: DataFrame, out_root: str, trial_threshold: float = 5.0) -> DataFrame:
+def customer_spend(
+    spark: SparkSession,
+    lines_path: str,
+    invoice: DataFrame,
+    out_root: str,
+    trial_threshold: float = 5.0,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Running spend, line count and trial flag per customer as invoice lines
     arrive, each line joined to its (fixed) invoice for the customer id."""
     buyers = invoice.where(F.col("CustomerId").isNotNull()).select("InvoiceId", "CustomerId")
     quantity = with_default(F.col("Quantity"), 1)
-    lines = arriving(spark, lines_path).select(
+    lines = arriving(spark, lines_path, files_per_batch).select(
         "InvoiceId", line_amount(quantity, F.col("UnitPrice")).alias("amount")
     )
     totals = lines.join(buyers, "InvoiceId").groupBy("CustomerId").agg(

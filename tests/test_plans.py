@@ -131,13 +131,13 @@ def test_refresh_twice_gives_same_tables(spark, data_root):
 
 def test_fact_stream_resumes_without_repeats(spark, data_root):
     folder = tables_dir(data_root, "sf0.001")
-    staged_path = f"{folder}/{STAGED_EVENTS}.parquet"
-    out = scratch_dir(spark, "stream")
-    first = streaming.fact_append(spark, staged_path, out)
-    again = streaming.fact_append(spark, staged_path, out)
+    place = {"stream_root": scratch_dir(spark, "stream"), "namespace": f"stream_{uuid.uuid4().hex[:8]}"}
+    first = jobs.stream_fact_append(spark, folder, **place).count()
+    again = {"fact": jobs.stream_fact_append(spark, folder, **place)}
+    again["rejects"] = spark.table(f"{place['namespace']}.{factmod.REJECT_TABLE}")
     batch = _fact(spark, folder)
     assert as_multiset(again["fact"].collect()) == as_multiset(batch.collect())
-    assert first["fact"].count() == again["fact"].count()
+    assert first == again["fact"].count()
     assert again["rejects"].count() == factmod.fact_rejects(read_table(spark, folder, STAGED_EVENTS)).count()
 
 
@@ -178,3 +178,26 @@ def test_folders_with_text_and_timestamp_dates_load_together(spark):
     converted = factmod.read_by_name(spark, [f"{root}/a", f"{root}/b"])
     rejects = {(r.event_id, r.invoice_date) for r in factmod.fact_rejects_of(converted).collect()}
     assert rejects == {(None, good), (2, "junk")}
+
+
+def test_a_stream_in_several_batches_goes_on_where_it_stopped(spark):
+    landing, out = scratch_dir(spark, "landing"), scratch_dir(spark, "stream")
+    line = "InvoiceLineId long, InvoiceId long, TrackId long, UnitPrice double, Quantity long"
+    invoice = spark.createDataFrame([(1, 7), (2, 8)], "InvoiceId long, CustomerId long")
+    arrive = lambda *rows: spark.createDataFrame(rows, line).coalesce(1).write.mode("append").parquet(landing)
+    totals = lambda: sorted(map(tuple, streaming.customer_spend(spark, landing, invoice, out, files_per_batch=1).collect()))
+    arrive((1, 1, 5, 2.0, None))
+    arrive((2, 1, 5, 4.0, 1))
+    arrive((3, 2, 5, None, 1))
+    assert totals() == [(7, 6.0, 2, False), (8, 0.0, 1, True)]
+    arrive((4, 2, 5, 1.5, 2))
+    assert totals() == [(7, 6.0, 2, False), (8, 3.0, 2, True)]
+
+
+def test_a_job_given_the_same_place_replaces_what_it_wrote(spark, data_root):
+    folder, root = tables_dir(data_root, "sf0.001"), scratch_dir(spark, "lake")
+    first = jobs.build_user_events(spark, folder, lake_root=root).count()
+    assert jobs.build_user_events(spark, folder, lake_root=root).count() == first
+    place = f"named_{uuid.uuid4().hex[:8]}"
+    users = jobs.build_dim_user(spark, folder, namespace=place).count()
+    assert jobs.build_dim_user(spark, folder, namespace=place).count() == users == spark.table(f"{place}.dim_user").count()
