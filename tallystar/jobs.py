@@ -23,8 +23,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar import streaming
-from tallystar.operators import joins, quality
-from tallystar.plans import curate, dimensions, fact as factmod, refresh, reports
+from tallystar.operators import changes, joins, quality
+from tallystar.plans import affinity, curate, dimensions, fact as factmod, refresh, reports
 from tallystar.session import scratch_dir
 from tallystar.sources import catalog, lake
 from tallystar.sources.tables import OPERATIONAL_TABLES, STAGED_EVENTS, read_table, table_path
@@ -340,6 +340,21 @@ def refresh_star_schema(
     return refresh.refresh_star_schema(spark, source, lake_root or scratch_dir(spark, "lake"), star, run_date, trial_threshold)
 
 
+def publish_reports(
+    spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE, lake_root: str | None = None, namespace: str | None = None
+) -> DataFrame:
+    """Refresh the star schema for ``run_date``, then store the five standing
+    reports beside it."""
+    star = _star_namespace(spark, namespace)
+    refresh_star_schema(spark, data_dir, run_date, lake_root=lake_root, namespace=star)
+    return refresh.publish_reports(spark, star)
+
+
+def snapshot_changes(spark: SparkSession, lake_root: str, older, newer) -> DataFrame:
+    """Source rows added, removed or changed between two run dates of a lake."""
+    return changes.snapshot_changes(spark, lake_root, older, newer)
+
+
 # Streams
 
 
@@ -402,3 +417,11 @@ def sales_by_support_rep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_invoice_report(spark: SparkSession, data_dir: str, min_days: int = 30) -> DataFrame:
     return reports.late_invoices_by_month(_t(spark, data_dir, "invoice"), _t(spark, data_dir, "invoice_line"), min_days)
+
+
+def tracks_bought_together(spark: SparkSession, data_dir: str, k: int = reports.DEFAULT_K) -> DataFrame:
+    return affinity.tracks_bought_together(_fact(spark, data_dir), k)
+
+
+def user_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return affinity.user_rfm_scores(_fact(spark, data_dir))

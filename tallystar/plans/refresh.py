@@ -20,9 +20,11 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from tallystar.plans import dimensions
+from tallystar.functions.money import exact_sum
+from tallystar.plans import dimensions, reports
 from tallystar.plans.curate import DEFAULT_TRIAL_THRESHOLD, SOURCES, user_events
 from tallystar.plans.fact import FACT_TABLE, ensure_namespace, load_fact, qualified, replace_table
 from tallystar.session import run_concurrently
@@ -46,6 +48,13 @@ REFRESH_REPORT = StructType(
         StructField("rows", LongType(), True),
     ]
 )
+PUBLISH_REPORT = StructType(
+    [
+        StructField("report", StringType(), True),
+        StructField("rows", LongType(), True),
+        StructField("revenue", DoubleType(), True),
+    ]
+)
 
 
 def land_source_snapshot(spark: SparkSession, source: str, lake_root: str, run_date) -> DataFrame:
@@ -109,3 +118,22 @@ def refresh_star_schema(
     for name, rows in build_dimensions(spark, namespace).items():
         report.append(("gold", name, rows))
     return spark.createDataFrame(report, REFRESH_REPORT)
+
+
+def publish_reports(spark: SparkSession, namespace: str) -> DataFrame:
+    """Make the five standing reports from the stored fact and dimensions and
+    store each in ``namespace`` as a table of its own name, replacing the last one.
+    Returns each report's rows and revenue, read back from its table."""
+    fact, users, tracks = (spark.table(qualified(namespace, name)) for name in (FACT_TABLE, "dim_user", "dim_track"))
+    made = {
+        "revenue_by_month_country": (reports.revenue_by_month_country(fact), "revenue"),
+        "top_users": (reports.top_users(users), "total_spend"),
+        "weekend_revenue": (reports.weekend_revenue(fact), "revenue"),
+        "top_tracks": (reports.top_tracks(tracks), "total_revenue"),
+        "monthly_track_revenue": (reports.monthly_track_revenue(fact), "revenue"),
+    }
+
+    def publish(name: str, report: DataFrame, revenue: str) -> tuple[str, int, float | None]:
+        return (name, *replace_table(report, namespace, name).agg(F.count(F.lit(1)), exact_sum(F.col(revenue))).first())
+
+    return spark.createDataFrame(run_concurrently([lambda n=n, r=r: publish(n, *r) for n, r in made.items()]), PUBLISH_REPORT)

@@ -6,8 +6,8 @@ import datetime as dt
 
 import pytest
 
-from tallystar.operators import quality
-from tallystar.plans import dimensions, reports
+from tallystar.operators import changes, quality
+from tallystar.plans import affinity, dimensions, reports
 
 FACT = (
     "user_id long, invoice_id long, track_id long, album_id long, artist_id long, total_amount double, "
@@ -97,3 +97,35 @@ def test_country_spellings_fold_case_and_any_white_space(spark):
     customers = spark.createDataFrame([(n,) for n in names], "Country string")
     got = {(r.normalized, r.variant) for r in quality.country_spelling_variants(customers).collect()}
     assert got == {("strasse", "Straße"), ("strasse", "STRASSE"), ("peru", "Peru"), ("peru", " peru")}
+
+
+def test_tracks_bought_together_count_orders_not_lines(spark):
+    # Track 9 is only ever bought alone.
+    bought = [(1, 1), (1, 1), (1, 2), (1, 3), (2, 1), (2, 2), (3, 1), (4, 9), (None, 1), (1, None)]
+    fact = spark.createDataFrame(bought, "invoice_id long, track_id long")
+    assert sorted(rows(affinity.tracks_bought_together(fact, k=1))) == [
+        (1, 1, 2, 2, pytest.approx(4 / 3)), (2, 1, 1, 2, pytest.approx(4 / 3)), (3, 1, 1, 1, pytest.approx(4 / 3))
+    ]
+    assert rows(affinity.tracks_bought_together(fact.limit(0))) == []
+
+
+def test_equal_users_have_equal_scores(spark, fact):
+    schema = "user_id long, invoice_id long, event_date date, total_amount double"
+    spend = {1: 5.0, 2: 5.0, 3: 5.0, 4: 7.0, 5: None, 6: 9.0, 7: 8.0}
+    table = spark.createDataFrame([*((u, u, JAN, s) for u, s in spend.items()), (8, 8, None, 1.0), (None, 9, FEB, 1.0)], schema)
+    got = {r.user_id: r for r in affinity.user_rfm_scores(table).collect()}
+    # Of seven users, those with less: 0 for user 5, 1 for users 1 to 3, then 4, 5 and 6.
+    assert {u: r.monetary_score for u, r in got.items()} == {5: 1, 1: 1, 2: 1, 3: 1, 4: 3, 7: 4, 6: 5}
+    assert {(r.recency_days, r.recency_score, r.frequency_score) for r in got.values()} == {(32, 1, 1)}
+    assert rows(affinity.user_rfm_scores(table.limit(0))) == []
+
+
+def test_changes_between_versions_of_a_table(spark):
+    schema = "Id long, Name string, Price double"
+    older = spark.createDataFrame([(1, "a", None), (2, "b", 1.0), (3, "c", 1.0), (3, "c", 1.0), (4, "d", None)], schema)
+    newer = spark.createDataFrame([(1, "a", None), (2, "B", 2.0), (3, "c", 1.0), (5, None, None)], schema)
+    assert sorted(rows(changes.row_changes(older, newer))) == [
+        (2, "changed", ["Name", "Price"]), (4, "removed", None), (5, "added", None)
+    ]
+    without = newer.drop("Price").where("Id = 2")
+    assert rows(changes.row_changes(older.where("Id = 2"), without)) == [(2, "changed", ["Name", "Price"])]
