@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.llm import (
+    importance,
     language,
     mixing,
     near_duplicates,
@@ -24,6 +25,7 @@ from tallystar.llm import (
     quality,
     secret_scan,
     token_counts,
+    token_streams,
     top_scores,
     url_rules,
 )
@@ -146,6 +148,26 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizers: str |
     return token_counts.count_tokens(docs, tokenizer("word_bpe_49k.json", tokenizers), limit=2048)
 
 
+def token_round_trips(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Tokens of every document, with digests of their ids and of the text they
+    decode to."""
+    docs = read(spark, data_dir, "documents")
+    tokens = token_streams.encode_and_decode(docs, tokenizer("word_bpe_49k.json", tokenizers))
+    return tokens.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words are those of the
+    benchmark texts; every document's weight, score and rank."""
+    docs, target = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
+    return importance.resample(docs, target, percent=10, seed=2024)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is allowed, and by which rule; pages that no
     rule fits are allowed."""
