@@ -194,34 +194,44 @@ class Transducer:
 
 
 
-def encode(text: Column, transducer: Callable[[], Transducer]) -> Column:
-    """The ids of each text, as an array; null counts as empty.
+    def ids(self, text: str | None) -> np.ndarray:
+        """All ids of a text."""
+        return np.fromiter(chain.from_iterable(self.encode(text)), np.int32)
 
-    ``transducer`` is what ``share`` returns for a ``Transducer``."""
+    def text(self, ids: Sequence[int] | np.ndarray | None) -> str:
+        """The text of all its ids; null counts as empty."""
+        ids = np.asarray([] if ids is None else ids, np.int32)
+        return "".join(self.decode(ids[i : i + IDS_TOGETHER].tolist() for i in range(0, len(ids), IDS_TOGETHER)))
 
-    def begin() -> Callable[[list[str | None]], list[np.ndarray]]:
-        ids = lambda text: np.fromiter(chain.from_iterable(transducer().encode(text)), np.int32)
-        return lambda texts: list(map(ids, texts))
 
-    return for_texts(text, begin, "array<int>", pa.list_(pa.int32()))
+def encode(text: Column, definition: str, df: DataFrame) -> Column:
+    """The ids of each text of ``df``, as an array, under a tokenizer file
+    (``definition``, its content); null counts as empty."""
+    transducer = share(df, Transducer(definition))
+    return for_texts(text, lambda: lambda texts: list(map(transducer().ids, texts)), "array<int>", pa.list_(pa.int32()))
 
 
-def decode(ids: Column, transducer: Callable[[], Transducer]) -> Column:
-    """The text of each array of ids; null counts as empty."""
-
-    def text(ids: list[int] | None) -> str:
-        starts = range(0, len(ids or ()), IDS_TOGETHER)
-        return "".join(transducer().decode(ids[i : i + IDS_TOGETHER] for i in starts))
-
-    return for_texts(ids, lambda: lambda rows: list(map(text, rows)), "string", pa.string())
+def decode(ids: Column, definition: str, df: DataFrame) -> Column:
+    """The text of each array of ids of ``df``; null counts as empty."""
+    transducer = share(df, Transducer(definition))
+    return for_texts(ids, lambda: lambda rows: list(map(transducer().text, rows)), "string", pa.string())
 
 
 def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:
-    """doc_id, the ids of the whole text and the text they decode to, for every
-    row of ``docs`` (doc_id, text); other columns are ignored.
+    """doc_id, the ids of the whole text and the text they decode to (decoded),
+    for every row of ``docs`` (doc_id, text); other columns are ignored.
 
-    ``definition`` is the content of a tokenizer file (JSON). Repeated rows give
-    equal results; an empty table gives no rows."""
+    Both are made in one pass by the same worker. Repeated rows give equal
+    results; an empty table gives no rows."""
     transducer = share(docs, Transducer(definition))
-    encoded = docs.select("doc_id", encode(F.col("text"), transducer).alias("ids"))
-    return encoded.withColumn("decoded", decode(F.col("ids"), transducer))
+
+    def begin() -> Callable[[list[str | None]], list[dict]]:
+        def both(text: str | None) -> dict:
+            ids = transducer().ids(text)
+            return {"ids": ids, "decoded": transducer().text(ids)}
+
+        return lambda texts: list(map(both, texts))
+
+    kind = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
+    found = for_texts(F.col("text"), begin, "ids array<int>, decoded string", kind)
+    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallystar.llm import jobs, token_streams
@@ -38,6 +39,9 @@ def test_ids_and_texts_match_the_library(spark, name):
         assert r.ids == ids, TEXTS[r.doc_id][:80]
         assert r.decoded == exact.decode(ids, skip_special_tokens=False)
     assert token_streams.encode_and_decode(docs.limit(0), definition).count() == 0
+    ids = docs.select("doc_id", token_streams.encode(F.col("text"), definition, docs).alias("ids"))
+    apart = ids.select("doc_id", "ids", token_streams.decode(F.col("ids"), definition, docs).alias("decoded"))
+    assert sorted(apart.collect()) == sorted(got)
 
 
 def test_lookahead_bounds_how_far_a_merge_reaches_back():
