@@ -64,11 +64,13 @@ def held_out(folds: int, fold: int) -> Column:
 
 def language_rates(docs: DataFrame) -> tuple[list[str], DataFrame]:
     """The languages of a corpus, and how often to use each of its documents so
-    that they reach their weights. Every document is used at least once.
+    that they reach their weights. Every document is used at least once. Weights
+    of languages that no document has fall away.
 
     Documents with a language teach the classifier; all are rated on their text."""
     model = mixing.fit_domains(docs.select("doc_id", "text", F.col("lang").alias("domain")))
-    return model.domains, mixing.document_rates(docs, model, LANGUAGE_WEIGHTS, least=1.0)
+    weights = {name: weight for name, weight in LANGUAGE_WEIGHTS.items() if name in model.domains}
+    return model.domains, mixing.document_rates(docs, model, weights, least=1.0)
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:

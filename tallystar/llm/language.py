@@ -19,6 +19,10 @@ UNDETERMINED = "und"
 # Runs of letters; Python's \w also holds numerals such as one half.
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 4
+# Parts in which the terms of a language are ranked at first.
+RANKED_APART = 64
+# Letters of a long word whose n-grams are taken at a time.
+STRETCH = 100
 # Backed-off words remembered by one Python worker.
 REMEMBERED = 300_000
 
@@ -83,45 +87,51 @@ class LanguageModel:
         return self.languages[best], float(1 / np.exp(scores - scores[best]).sum())
 
 
-def _largest(counts: DataFrame, key: list[str], most: int) -> DataFrame:
-    order = Window.partitionBy(*key).orderBy(F.desc("n"), "term")
-    return counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).drop("place")
+def _largest(counts: DataFrame, most: int) -> DataFrame:
+    """The ``most`` commonest terms of each language and size.
 
+    Parts of each language are ranked first, so that no task ranks all its terms."""
+    key = ["lang", "size"]
+    for part in ([F.pmod(F.xxhash64("term"), F.lit(RANKED_APART))], []):
+        order = Window.partitionBy(*key, *part).orderBy(F.desc("n"), "term")
+        counts = counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).drop("place")
+    return counts
 
-def fit_languages(
-    labelled: DataFrame, max_documents: int = 20_000, max_languages: int = 100, max_terms: int = 5_000
-) -> LanguageModel:
+
+def fit_languages(labelled: DataFrame, max_documents: int = 20_000, max_terms: int = 5_000) -> LanguageModel:
     """Fit a model to ``labelled`` (doc_id, text, lang).
 
-    ``max_documents`` bounds the rows used, drawn by a hash of doc_id;
-    ``max_languages`` (the most frequent) and ``max_terms`` (words, and n-grams
-    of each length, per language) bound the model. Rows without text or lang
-    teach nothing; no rows give a model that finds every text undetermined."""
+    ``max_documents`` bounds the rows used, drawn by a hash of doc_id. Every
+    language stays; ``max_terms`` bounds its words and its n-grams of each length,
+    of which the rarest tell languages apart only in very short texts. Rows without
+    text or lang teach nothing; no rows give a model that finds every text
+    undetermined."""
     labelled = labelled.where("text is not null and lang is not null")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    sizes = labelled.groupBy("lang").count().collect()
     languages = sorted(r["lang"] for r in sizes)
     if not languages:
         return LanguageModel([], {}, {}, np.zeros((0, 0)), np.zeros(0))
     portion = min(1.0, max_documents / sum(r["count"] for r in sizes))
-    drawn = labelled.where(F.col("lang").isin(languages) & (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < portion * (1 << 20)))
+    drawn = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < portion * (1 << 20))
     words = (
         drawn.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("term"))
         .where("term <> ''")
         .groupBy("lang", "term")
         .agg(F.count("*").alias("n"))
     )
-    padded = F.concat(F.lit(" "), "term", F.lit(" "))
+    # Stretches overlap, so that each n-gram begins in the first letters of one of them.
+    stretches = F.regexp_extract_all(
+        F.concat(F.lit(" "), "term", F.lit(" ")), F.lit(f"(?=(.{{1,{STRETCH + LONGEST_GRAM - 1}}})).{{1,{STRETCH}}}"), F.lit(1)
+    )
     grams = (
-        words.where(F.length("term") < 40)
-        .select("lang", "n", padded.alias("padded"), F.explode(F.sequence(F.lit(1), F.lit(LONGEST_GRAM))).alias("size"))
-        .where("length(padded) >= size")
-        .select("lang", "n", "size", F.explode(F.expr("transform(sequence(1, length(padded) - size + 1), i -> substr(padded, i, size))")).alias("term"))
+        words.select("lang", "n", F.explode(stretches).alias("letters"))
+        .select("lang", "n", "letters", F.explode(F.sequence(F.lit(1), F.lit(LONGEST_GRAM))).alias("size"))
+        .where("length(letters) >= size")
+        .select("lang", "n", "size", F.explode(F.expr(f"transform(sequence(1, least({STRETCH}, length(letters) - size + 1)), i -> substr(letters, i, size))")).alias("term"))
         .groupBy("lang", "size", "term")
         .agg(F.sum("n").alias("n"))
     )
-    counted = _largest(words.withColumn("size", F.lit(0)), ["lang"], max_terms).unionByName(
-        _largest(grams, ["lang", "size"], max_terms)
-    )
+    counted = _largest(words.withColumn("size", F.lit(0)).unionByName(grams), max_terms)
     counts = counted.select("lang", "size", "term", "n").orderBy("size", "lang", F.desc("n"), "term").toArrow().to_pandas()
     column = {lang: i for i, lang in enumerate(languages)}
     maps: dict[bool, dict[str, int]] = {True: {}, False: {}}

@@ -38,30 +38,32 @@ def _terms(text: Column) -> Column:
 
 
 def fit_domains(
-    labelled: DataFrame, max_documents: int = 20_000, max_domains: int = 20, max_terms: int = 20_000
+    labelled: DataFrame, max_documents: int = 20_000, max_terms: int | None = 20_000
 ) -> DomainModel:
     """Fit a naive Bayes classifier to a table of labelled texts (doc_id, text,
     domain).
 
-    About ``max_documents`` rows, drawn by a hash of doc_id, the ``max_domains``
-    most frequent domains and the ``max_terms`` most frequent words bound the
-    model. Rows without text or domain teach nothing."""
+    About ``max_documents`` rows, drawn by a hash of doc_id, bound the model.
+    Every domain stays, at one column each. Only the ``max_terms`` most frequent
+    words count; None keeps all words of the drawn rows, which makes the table
+    several times larger and tells apart texts that hold rare words alone. Rows
+    without text or domain teach nothing."""
     labelled = labelled.where("text is not null and domain is not null")
-    sizes = labelled.groupBy("domain").count().orderBy(F.desc("count"), "domain").limit(max_domains).collect()
+    sizes = labelled.groupBy("domain").count().collect()
     domains = sorted(r["domain"] for r in sizes)
     share = min(1.0, max_documents / max(1, sum(r["count"] for r in sizes)))
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)
     seen = [F.count(F.when(F.col("domain") == name, 1)).alias(f"n{i}") for i, name in enumerate(domains)]
-    counts = keep(
-        labelled.where(drawn & F.col("domain").isin(domains))
+    terms = (
+        labelled.where(drawn)
         .select("domain", F.explode(_terms(F.col("text"))).alias("term"))
         .where("term <> ''")
         .groupBy("term")
         .agg(F.count("*").alias("n"), *seen)
-        .orderBy((F.col("term") == DOCUMENT).desc(), F.desc("n"), "term")
-        .limit(max_terms + 1),
-        "domain-terms",
     )
+    if max_terms is not None:
+        terms = terms.orderBy((F.col("term") == DOCUMENT).desc(), F.desc("n"), "term").limit(max_terms + 1)
+    counts = keep(terms, "domain-terms")
     places = range(len(domains))
     word = (F.col("term") != DOCUMENT).cast("int")
     totals = counts.agg(F.count("*"), *[F.sum(word * F.col(f"n{i}")) for i in places]).first()
@@ -140,14 +142,17 @@ def fit_rates(
     target, as a column over ``shares``.
 
     ``weights`` gives the targets as parts of ``total`` tokens, by default the
-    fewest at which no domain has to shrink. Domains without a weight, or
-    without tokens, keep what they have. No rate is below ``least`` (0 or
+    fewest at which no domain has to shrink. A weight for a domain that isn't in
+    ``domains`` raises ValueError, unless there are no domains at all. Domains
+    without a weight, or without tokens, keep what they have. No rate is below ``least`` (0 or
     more), so targets may stay out of reach; the nearest totals result.
 
     Projected gradient descent on the squared relative error. Its step depends
     only on a document's shares, so all documents with equal shares, of which
     there are boundedly many, descend together. Relative to the tokens a domain
     has, the largest curvature is one, and a full step never overshoots."""
+    if domains and (unknown := sorted(weights.keys() - set(domains))):
+        raise ValueError(f"no labelled text has the domains {unknown}")
     groups = keep(shares.groupBy("shares").agg(F.sum(F.col("tokens") * F.col("copies")).alias("tokens")), "domain-shares")
     expected = lambda rate: [F.sum(F.col("tokens") * rate * F.get("shares", F.lit(i))) for i in range(len(domains))]
     if not domains:
@@ -188,4 +193,5 @@ def mix(docs: DataFrame, rates: DataFrame) -> DataFrame:
     drawn = F.pmod(F.xxhash64("text_key"), F.lit(1 << 30)) / (1 << 30)
     uses = rates.select("text_key", F.floor(F.col("rate") + drawn).cast("int").alias("uses"))
     rows = docs.select(F.struct("*").alias("row"), row_key().alias("text_key"))
-    return rows.join(uses, "text_key").select(F.explode(F.array_repeat("row", F.col("uses"))).alias("row")).select("row.*")
+    times = F.explode(F.sequence(F.lit(1), "uses"))
+    return rows.join(uses.where("uses > 0"), "text_key").select("row", times.alias("time")).select("row.*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tallystar.llm.scratch import keep
 from tallystar.llm.shared import share
 from tallystar.llm.token_counts import byte_letters
+from tallystar.llm.token_streams import Transducer
 
 # How byte-level vocabularies split a text before byte pairs merge. Runs are
 # possessive: giving characters back would never make them match.
@@ -40,8 +42,9 @@ SPARK_PIECES = (
 )
 # Pieces that one task packs in the rounds after the first.
 PACKED_TOGETHER = 200_000
-# A round that saves a smaller share of its sequences than this is the last.
-LEAST_SAVING = 0.01
+# Runs of white space this long are left to the encoder that reads a text in
+# windows; the pattern above would fill the regex engine's stack with them.
+LONG_SPACE = re.compile(r"\s{10000}")
 
 
 def encoding(definition: str) -> tiktoken.Encoding:
@@ -126,20 +129,25 @@ def pack_documents(docs: DataFrame, definition: str, size: int = 2048, full: int
     Each scan task packs its own documents by best fit. Sequences with at most
     ``full`` tokens of room are finished; the others meet in ever fewer tasks,
     where each is packed again as one item, until a single task has held what
-    is left or a round saves next to nothing. No task takes more than a bounded
+    is left or a round saves nothing. No task takes more than a bounded
     number of pieces, however many sequences stay open.
 
     Returns doc_id, piece (from 0), start (the document's ids before it),
     length, ids_crc32 (of the ids as little-endian unsigned 32-bit integers),
     sequence_id and offset (place in the sequence, without gaps)."""
     shared = share(docs, encoding(definition))
+    windowed = share(docs, Transducer(definition))
+
+    def encode(text: str) -> np.ndarray:
+        if LONG_SPACE.search(text):
+            return windowed().ids(text)
+        return shared().encode_to_numpy(text, allowed_special="all")
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = shared().encode_to_numpy
         pieces: list[tuple] = []
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.append(encode(text.as_py() or "", allowed_special="all"), SEPARATOR)
+                ids = np.append(encode(text.as_py() or ""), SEPARATOR)
                 pieces += [(doc_id, *piece) for piece in cut(ids, size)]
         if pieces:
             columns = [*zip(*pieces), range(len(pieces)), [0] * len(pieces), [0] * len(pieces)]
@@ -164,7 +172,7 @@ def pack_documents(docs: DataFrame, definition: str, size: int = 2048, full: int
         tasks = -(-pieces // PACKED_TOGETHER)
         packed = keep(waiting.repartition(tasks, "sequence_id").mapInArrow(merge(len(done)), SPARK_PIECES), "packed")
         left = packed.agg(F.count_distinct("sequence_id")).first()[0]
-        if tasks == 1 or left > sequences * (1 - LEAST_SAVING):
+        if tasks == 1 or left >= sequences:
             done.append(packed)
             break
         done.append(packed.where(F.col("room") <= full))

@@ -20,6 +20,6 @@ def keep(df: DataFrame, label: str) -> DataFrame:
 
 
 def row_key() -> Column:
-    """A 64-bit key of a document's doc_id and text, by which results about it
-    find its row again. Equal rows have equal keys."""
-    return F.xxhash64("doc_id", "text")
+    """A key of a document, by which results about it find its row again: its
+    doc_id and two hashes of its text. Equal rows have equal keys."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"), F.hash("text").alias("second_hash"))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import re
-import unicodedata
 from collections.abc import Iterable
 
 import numpy as np
@@ -12,6 +11,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import normalizers
 
 from tallystar.llm.shared import for_texts, share
 
@@ -29,6 +29,21 @@ def byte_letters() -> list[str]:
     return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
+# Characters that composing may change; those below them stay as they are.
+COMPOSING = re.compile("[^\0-\u02ff]")
+
+
+def folded(text: str) -> str:
+    """A text with its characters composed (NFC) and its letters lowered.
+
+    Python and the library may know different versions of Unicode, so the
+    library composes. Letters are lowered one by one: a final capital sigma
+    gives σ."""
+    if COMPOSING.search(text):
+        text = normalizers.NFC().normalize_str(text).replace("Σ", "σ")
+    return text.lower()
+
+
 class MergeTable:
     """Byte-pair merges of a tokenizer file, applied to many pieces at once.
 
@@ -66,8 +81,7 @@ class MergeTable:
             parts = [text]
         found: list[str] = []
         for part in parts:
-            # Letters are lowered one by one, so a final capital sigma gives σ.
-            found += self.piece.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
+            found += self.piece.findall(folded(part))
         return found, specials
 
     def count(self, pieces: list[str]) -> np.ndarray:
@@ -144,7 +158,8 @@ def token_count(text: Column, definition: str, df: DataFrame) -> Column:
 def count_tokens(docs: DataFrame, definition: str, limit: int = 2048) -> DataFrame:
     """doc_id, n_bytes, n_tokens and over_limit (more than ``limit`` tokens) of
     every row of ``docs`` (doc_id, text); other columns are ignored. A null
-    text counts as empty, with no bytes and no tokens."""
+    text counts as empty, with no bytes and no tokens. Repeated rows have equal
+    counts; an empty table gives no rows."""
     return docs.select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),

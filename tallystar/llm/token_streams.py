@@ -20,10 +20,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import normalizers
 
 from tallystar.llm.shared import for_texts, share
-from tallystar.llm.token_counts import byte_letters
+from tallystar.llm.token_counts import byte_letters, folded
 
 # Characters of a text that are normalised and split at a time.
 PART = 100_000
@@ -172,14 +171,7 @@ class Transducer:
                 start = found.end()
 
     def normal(self, text: str) -> str:
-        if not self.folds:
-            return text
-        if not text.isascii():
-            # Python may know newer characters than the library of the file.
-            text = normalizers.NFC().normalize_str(text) if max(text) >= "̀" else text
-            # Letters are lowered one by one, so a final capital sigma gives σ.
-            text = text.replace("Σ", "σ")
-        return text.lower()
+        return folded(text) if self.folds else text
 
     def decode(self, parts: Iterator[Sequence[int]]) -> Iterator[str]:
         """The text of ids that arrive in parts, piece by piece. Bytes wait until they complete a
