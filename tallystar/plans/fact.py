@@ -8,18 +8,19 @@ stage that writes as it reads.
 
 Tables live in a catalog namespace whose location is given by the caller
 (normally below ``spark.checkpoint.dir`` or the warehouse root). A table is
-replaced by writing it anew; reads of a table never overlap a write to it.
+replaced by writing it anew beside the version in use.
 """
 
 from __future__ import annotations
 
-import uuid
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.operators.load import FAILED, convert_by_name, loaded_rows, rejected_rows
 from tallystar.schemas import FACT_USER_EVENTS, FACT_REJECTS
+from tallystar.session import made, remove_made
 from tallystar.sources.catalog import quote
 
 FACT_TABLE = "fact_user_events"
@@ -64,25 +65,48 @@ def qualified(namespace: str, table: str) -> str:
     return f"{quote(namespace)}.{quote(table)}"
 
 
+def namespace_root(spark: SparkSession, namespace: str) -> str:
+    """The folder of a namespace."""
+    return _plain(spark.catalog.getDatabase(quote(namespace)).locationUri)
+
+
+def table_location(spark: SparkSession, namespace: str, table: str) -> str | None:
+    """The folder that a table reads, or None if there is no such table."""
+    if not spark.catalog.tableExists(qualified(namespace, table)):
+        return None
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(namespace, table)}")
+    return _plain(described.where("col_name = 'Location'").first()["data_type"])
+
+
+def _plain(location: str) -> str:
+    """A location in one spelling, as catalogs write local ones in several."""
+    return re.sub("^file:/+", "/", location).rstrip("/")
+
+
 def replace_table(df: DataFrame, namespace: str, table: str) -> DataFrame:
     """Replace ``namespace.table`` with the rows of ``df`` and return the
     stored table.
 
-    The rows go to a new folder, and the table is pointed at it once they are
-    complete. A stopped write leaves the old version in place and nothing that
-    hinders a rerun, and ``df`` may read the table itself. Folders of earlier
-    versions stay until someone removes them."""
+    A table has two folders and uses one of them. The rows go to the other one,
+    and the table is pointed at it once they are complete. A stopped write leaves
+    the old version in place and nothing that hinders a rerun, and ``df`` may read
+    the table itself. The old version is removed if this process wrote it;
+    otherwise the next version takes its place."""
     spark, name = df.sparkSession, qualified(namespace, table)
-    root = spark.catalog.getDatabase(quote(namespace)).locationUri.rstrip("/")
-    folder = f"{root}/{table}-versions/{uuid.uuid4().hex}"
-    df.write.parquet(folder)
+    versions = f"{namespace_root(spark, namespace)}/{table}-versions"
+    old = table_location(spark, namespace, table)
+    folder = f"{versions}/{'b' if old == f'{versions}/a' else 'a'}"
+    df.write.mode("overwrite").parquet(made(folder))
     layout = lambda found: [(f.name, f.dataType) for f in found.schema]
-    if spark.catalog.tableExists(name) and layout(spark.table(name)) == layout(spark.read.parquet(folder)):
+    if old and layout(spark.table(name)) == layout(spark.read.parquet(folder)):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
     else:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{folder}'")
+        # Streams add folders of their own below the table's.
+        spark.sql(f"CREATE TABLE {name} USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{folder}'")
     spark.catalog.refreshTable(name)
+    if old:
+        remove_made(spark, old)
     return spark.table(name)
 
 
@@ -91,8 +115,7 @@ def load_fact(spark: SparkSession, staged: DataFrame, namespace: str) -> dict[st
     reject table with the rest. Returns the loaded and rejected row counts.
 
     Conversion is a projection, so the two outputs each scan the staged files
-    once (only the three raw columns for the rejects) rather than
-    materialising the converted rows in between."""
+    once rather than materialising the converted rows in between."""
     converted = converted_events(staged)
     replace_table(loaded_rows(converted, FACT_USER_EVENTS), namespace, FACT_TABLE)
     replace_table(fact_rejects_of(converted), namespace, REJECT_TABLE)

@@ -27,7 +27,7 @@ from tallystar.functions.money import exact_sum
 from tallystar.plans import dimensions, reports
 from tallystar.plans.curate import DEFAULT_TRIAL_THRESHOLD, SOURCES, user_events
 from tallystar.plans.fact import FACT_TABLE, ensure_namespace, load_fact, qualified, replace_table
-from tallystar.session import run_concurrently
+from tallystar.session import intermediates_removed, run_concurrently
 from tallystar.sources.catalog import read_source_table, source_table_names
 from tallystar.sources.lake import CLEANED, RAW, read_snapshot, run_date_text, write_snapshot
 
@@ -82,8 +82,9 @@ def bronze_sources(spark: SparkSession, lake_root: str, run_date) -> dict[str, D
 def build_silver(spark: SparkSession, lake_root: str, run_date, trial_threshold: float = DEFAULT_TRIAL_THRESHOLD) -> str:
     """Build the curated table from the bronze date and write it as that
     date's silver snapshot. Returns the snapshot folder."""
-    events = user_events(bronze_sources(spark, lake_root, run_date), trial_threshold)
-    return write_snapshot(events, lake_root, CLEANED, SILVER_DATASET, run_date)
+    with intermediates_removed(spark):
+        events = user_events(bronze_sources(spark, lake_root, run_date), trial_threshold)
+        return write_snapshot(events, lake_root, CLEANED, SILVER_DATASET, run_date)
 
 
 def build_dimensions(spark: SparkSession, namespace: str) -> dict[str, int]:

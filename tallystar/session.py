@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,12 @@ T = TypeVar("T")
 CONCURRENT_JOBS = 8
 
 
+# Folders made by this process, the only ones it may remove.
+_made: set[str] = set()
+# Intermediate tables that the enclosing ``intermediates_removed`` will remove.
+_intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``."""
     folder = spark.conf.get("spark.checkpoint.dir", None)
@@ -42,9 +50,46 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/tallystar/{label}-{uuid.uuid4().hex[:16]}"
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """``path`` as Hadoop has it, and the file system that holds it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def made(folder: str) -> str:
+    """Note that this process made ``folder``, and return it."""
+    _made.add(folder)
+    return folder
+
+
+def remove_made(spark: SparkSession, folder: str) -> None:
+    """Remove a folder if this process made it; leave any other alone."""
+    if folder in _made:
+        path, files = hadoop_path(spark, folder)
+        files.delete(path, True)
+        _made.discard(folder)
+
+
+@contextmanager
+def intermediates_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``stored`` writes inside the block when it ends.
+
+    For steps that write their own result; a result still to be read needs them."""
+    folders: list[str] = []
+    outer = _intermediates.set(folders)
+    try:
+        yield
+    finally:
+        _intermediates.reset(outer)
+        for folder in folders:
+            remove_made(spark, folder)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder below the shared folder and read it back."""
-    folder = scratch_dir(df.sparkSession, label)
+    folder = made(scratch_dir(df.sparkSession, label))
+    if (waiting := _intermediates.get()) is not None:
+        waiting.append(folder)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 

@@ -7,15 +7,26 @@ continuously with any other trigger.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallystar.functions.keys import line_amount, threshold_flag, with_default
 from tallystar.functions.money import MONEY_PRECISION, MONEY_SCALE, money
-from tallystar.plans.fact import FACT_TABLE, REJECT_TABLE, converted_events, fact_rejects_of, qualified
+from tallystar.plans.fact import (
+    FACT_TABLE,
+    REJECT_TABLE,
+    converted_events,
+    fact_rejects_of,
+    qualified,
+    replace_table,
+    table_location,
+)
 from tallystar.operators.load import loaded_rows
 from tallystar.schemas import FACT_USER_EVENTS
+from tallystar.session import hadoop_path
 
 # Files a single batch takes from the landing folder. Every batch rewrites the
 # running totals and reads the fixed tables again, so batches are large.
@@ -25,10 +36,8 @@ FILES_PER_BATCH = 10_000
 def _is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a single file rather than a folder, asked of the
     file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).isFile()
+    found, files = hadoop_path(spark, path)
+    return files.getFileStatus(found).isFile()
 
 
 def arriving(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -57,26 +66,31 @@ def fact_append(
     """Convert arriving staged rows and append the kept rows to the fact table
     of ``namespace`` and the rest to its reject table. Returns both tables.
 
-    The tables' files and the checkpoints lie below ``out_root``; called again
-    with the same places, the stream goes on where it stopped. The stream keeps
-    its own list of finished files, so nothing else may write to its tables."""
+    The tables may hold loaded rows already, which stay. Each batch has a folder
+    of its own within each table, so a batch that is repeated after a stop replaces
+    itself. The checkpoint lies below ``out_root``; called again with the same
+    places, the stream goes on where it stopped. Loading the tables anew also
+    replaces what was streamed into them."""
     converted = converted_events(arriving(spark, staged_path, files_per_batch))
     outputs = {
-        "fact": (FACT_TABLE, loaded_rows(converted, FACT_USER_EVENTS)),
-        "rejects": (REJECT_TABLE, fact_rejects_of(converted)),
+        FACT_TABLE: lambda rows: loaded_rows(rows, FACT_USER_EVENTS),
+        REJECT_TABLE: fact_rejects_of,
     }
-    for name, (table, df) in outputs.items():
-        writer = df.writeStream.trigger(availableNow=True)
-        query = writer.toTable(
-            qualified(namespace, table),
-            format="parquet",
-            outputMode="append",
-            path=f"{out_root}/{name}",
-            checkpointLocation=f"{out_root}/_checkpoints/{name}",
-        )
-        query.awaitTermination()
+    stream = uuid.uuid5(uuid.NAMESPACE_URL, out_root).hex
+    folders = {}
+    for table, rows in outputs.items():
+        if not spark.catalog.tableExists(qualified(namespace, table)):
+            replace_table(spark.createDataFrame([], rows(converted).schema), namespace, table)
+        folders[table] = f"{table_location(spark, namespace, table)}/streamed-{stream}"
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        for table, rows in outputs.items():
+            rows(batch).write.mode("overwrite").parquet(f"{folders[table]}/batch-{batch_id}")
+
+    run_to_end(converted.writeStream.foreachBatch(append).option("checkpointLocation", f"{out_root}/_checkpoints/fact"))
+    for table in outputs:
         spark.catalog.refreshTable(qualified(namespace, table))
-    return {name: spark.table(qualified(namespace, table)) for name, (table, _) in outputs.items()}
+    return {"fact": spark.table(qualified(namespace, FACT_TABLE)), "rejects": spark.table(qualified(namespace, REJECT_TABLE))}
 
 
 def _running_totals(totals: DataFrame, out_root: str, name: str) -> DataFrame:

@@ -201,3 +201,34 @@ def test_a_job_given_the_same_place_replaces_what_it_wrote(spark, data_root):
     place = f"named_{uuid.uuid4().hex[:8]}"
     users = jobs.build_dim_user(spark, folder, namespace=place).count()
     assert jobs.build_dim_user(spark, folder, namespace=place).count() == users == spark.table(f"{place}.dim_user").count()
+
+
+def test_a_stream_adds_to_a_loaded_fact(spark, data_root):
+    folder, landing, out = tables_dir(data_root, "sf0.001"), scratch_dir(spark, "landing"), scratch_dir(spark, "stream")
+    staged = read_table(spark, folder, STAGED_EVENTS)
+    even = F.col("event_id") % 2 == 0
+    place = f"appended_{uuid.uuid4().hex[:8]}"
+    factmod.ensure_namespace(spark, place, scratch_dir(spark, "warehouse"))
+    factmod.load_fact(spark, staged.where(even), place)
+    staged.where(~even).repartition(3).write.parquet(landing)
+    stream = lambda: streaming.fact_append(spark, landing, out, place, files_per_batch=1)
+    stream()
+    # As if the stream had stopped after writing its last batch and before noting that it is done.
+    last = max(f for f in os.listdir(f"{out}/_checkpoints/fact/commits") if f.isdigit())
+    for name in (last, f".{last}.crc"):
+        os.remove(f"{out}/_checkpoints/fact/commits/{name}")
+    tables = stream()
+    assert as_multiset(tables["fact"].collect()) == as_multiset(_fact(spark, folder).collect())
+    assert as_multiset(tables["rejects"].collect()) == as_multiset(factmod.fact_rejects(staged).collect())
+
+
+def test_reruns_leave_one_version_of_each_table_and_no_intermediates(spark, data_root, tmp_path):
+    folder, namespace = tables_dir(data_root, "sf0.001"), f"once_{uuid.uuid4().hex[:8]}"
+    factmod.ensure_namespace(spark, namespace, str(tmp_path / "tables"))
+    scratch = f"{spark.conf.get('spark.checkpoint.dir')}/tallystar"
+    before = {f for f in os.listdir(scratch) if not f.startswith("source")}
+    for _ in range(2):
+        jobs.publish_reports(spark, folder, lake_root=str(tmp_path / "lake"), namespace=namespace)
+    assert {f for f in os.listdir(scratch) if not f.startswith("source")} == before
+    for table in os.listdir(tmp_path / "tables"):
+        assert len(os.listdir(tmp_path / "tables" / table)) == 1, table
