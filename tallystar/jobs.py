@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +56,16 @@ def _source_namespace(spark: SparkSession, data_dir: str) -> str:
     return catalog.register_source(spark, data_dir, _namespace("store"), location, OPERATIONAL_TABLES)
 
 
+@contextmanager
+def _source(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """The tables of ``data_dir`` as a catalog namespace, for the time of a landing."""
+    namespace = _source_namespace(spark, data_dir)
+    try:
+        yield namespace
+    finally:
+        spark.sql(f"DROP NAMESPACE {catalog.quote(namespace)} CASCADE")
+
+
 def _star_namespace(spark: SparkSession, given: str | None = None) -> str:
     if given:
         factmod.ensure_namespace(spark, given)
@@ -70,7 +82,8 @@ def build_user_events(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_D
     """Land the sources for ``run_date``, build the curated table from that
     bronze date, write it as the silver snapshot and return the snapshot."""
     root = lake_root or scratch_dir(spark, "lake")
-    refresh.land_source_snapshot(spark, _source_namespace(spark, data_dir), root, run_date)
+    with _source(spark, data_dir) as source:
+        refresh.land_source_snapshot(spark, source, root, run_date)
     refresh.build_silver(spark, root, run_date, trial_threshold)
     return lake.read_snapshot(spark, root, lake.CLEANED, refresh.SILVER_DATASET, run_date)
 
@@ -320,12 +333,14 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.list_source_tables(spark, _source_namespace(spark, data_dir))
+    with _source(spark, data_dir) as source:
+        return catalog.list_source_tables(spark, source)
 
 
 def land_source_snapshot(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE, lake_root: str | None = None) -> DataFrame:
     root = lake_root or scratch_dir(spark, "lake")
-    return refresh.land_source_snapshot(spark, _source_namespace(spark, data_dir), root, run_date)
+    with _source(spark, data_dir) as source:
+        return refresh.land_source_snapshot(spark, source, root, run_date)
 
 
 def refresh_star_schema(
@@ -336,8 +351,9 @@ def refresh_star_schema(
     lake_root: str | None = None,
     namespace: str | None = None,
 ) -> DataFrame:
-    source, star = _source_namespace(spark, data_dir), _star_namespace(spark, namespace)
-    return refresh.refresh_star_schema(spark, source, lake_root or scratch_dir(spark, "lake"), star, run_date, trial_threshold)
+    root, star = lake_root or scratch_dir(spark, "lake"), _star_namespace(spark, namespace)
+    with _source(spark, data_dir) as source:
+        return refresh.refresh_star_schema(spark, source, root, star, run_date, trial_threshold)
 
 
 def publish_reports(
