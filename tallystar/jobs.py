@@ -439,5 +439,14 @@ def tracks_bought_together(spark: SparkSession, data_dir: str, k: int = reports.
     return affinity.tracks_bought_together(_fact(spark, data_dir), k)
 
 
+def buyers_trailing_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.buyers_trailing_year(_fact(spark, data_dir))
+
+
+def recommend_tracks(spark: SparkSession, data_dir: str, n: int = reports.DEFAULT_K) -> DataFrame:
+    fact = _fact(spark, data_dir)
+    return affinity.recommend_tracks(fact, affinity.tracks_bought_together(fact), n)
+
+
 def user_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.user_rfm_scores(_fact(spark, data_dir))

@@ -55,6 +55,28 @@ def tracks_bought_together(fact: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     )
 
 
+def recommend_tracks(fact: DataFrame, partners: DataFrame, n: int = DEFAULT_K) -> DataFrame:
+    """The ``n`` tracks that each user hasn't bought and that go best with what
+    they have, ties to the smaller id.
+
+    ``partners`` comes from ``tracks_bought_together``. A track scores the orders
+    it shares with each of the user's tracks that has it as partner; ``based_on``
+    counts these. A user's tracks are summed per candidate where they are joined,
+    so a user with many of them sends one row per candidate and task."""
+    bought = stored(
+        fact.where("user_id is not null and track_id is not null").select("user_id", "track_id").distinct(), "bought"
+    )
+    candidates = (
+        bought.join(partners.select("track_id", "other_track_id", "orders_together"), "track_id")
+        .groupBy("user_id", F.col("other_track_id").alias("track_id"))
+        .agg(F.sum("orders_together").alias("score"), F.count(F.lit(1)).alias("based_on"))
+        .join(bought, ["user_id", "track_id"], "left_anti")
+    )
+    order = Window.partitionBy("user_id").orderBy(F.desc("score"), "track_id")
+    ranked = candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    return ranked.select("user_id", "rank", "track_id", "score", "based_on")
+
+
 def _grade_borders(values: DataFrame) -> dict[str, list]:
     """For each ``measure`` the values that a user must exceed to reach the next
     grade, worst first. ``values`` has measure, value and users.

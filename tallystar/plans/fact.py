@@ -14,8 +14,9 @@ replaced by writing it anew beside the version in use.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.operators.load import FAILED, convert_by_name, loaded_rows, rejected_rows
@@ -28,10 +29,11 @@ REJECT_TABLE = "fact_user_events_rejects"
 STAGING_TABLE = "stg_user_events"
 
 
-def converted_events(staged: DataFrame) -> DataFrame:
+def converted_events(staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Staged rows projected onto the fact layout plus ``failed_columns`` and
-    the raw date texts, for splitting into loaded rows and rejects."""
-    return convert_by_name(staged, FACT_USER_EVENTS, keep_source=["event_id", "invoice_date", "event_date"])
+    the raw date texts, for splitting into loaded rows and rejects. Columns in
+    ``keep`` ride along as ``source_<name>``."""
+    return convert_by_name(staged, FACT_USER_EVENTS, keep_source=["event_id", "invoice_date", "event_date", *keep])
 
 
 def fact_rows(staged: DataFrame) -> DataFrame:
@@ -39,14 +41,15 @@ def fact_rows(staged: DataFrame) -> DataFrame:
     return loaded_rows(converted_events(staged), FACT_USER_EVENTS)
 
 
-def fact_rejects_of(converted: DataFrame) -> DataFrame:
+def fact_rejects_of(converted: DataFrame, *more: Column) -> DataFrame:
     """The rejects of a ``converted_events`` result: the staged event id, the
-    raw date texts and the names of the failing columns."""
+    raw date texts, the names of the failing columns, and ``more``."""
     return rejected_rows(converted).select(
         F.col("source_event_id").try_cast("bigint").alias("event_id"),
         F.col("source_invoice_date").cast("string").alias("invoice_date"),
         F.col("source_event_date").cast("string").alias("event_date"),
         F.col(FAILED).alias("failed_columns"),
+        *more,
     )
 
 

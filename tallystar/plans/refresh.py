@@ -18,20 +18,24 @@ written, which for Parquet comes from file footers rather than a data scan.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from tallystar.functions.money import exact_sum
+from tallystar.operators.fingerprint import fingerprint
 from tallystar.plans import dimensions, reports
 from tallystar.plans.curate import DEFAULT_TRIAL_THRESHOLD, SOURCES, user_events
-from tallystar.plans.fact import FACT_TABLE, ensure_namespace, load_fact, qualified, replace_table
-from tallystar.session import intermediates_removed, run_concurrently
+from tallystar.plans.fact import FACT_TABLE, ensure_namespace, load_fact, qualified, replace_table, table_location
+from tallystar.session import exists, hadoop_path, intermediates_removed, run_concurrently
 from tallystar.sources.catalog import read_source_table, source_table_names
-from tallystar.sources.lake import CLEANED, RAW, read_snapshot, run_date_text, write_snapshot
+from tallystar.sources.lake import CLEANED, RAW, read_snapshot, run_date_text, snapshot_path, write_snapshot
 
 SILVER_DATASET = "user_events"
+DIMENSIONS = {"dim_user": dimensions.dim_user, "dim_date": dimensions.dim_date, "dim_track": dimensions.dim_track}
 
 LAND_REPORT = StructType(
     [
@@ -91,9 +95,8 @@ def build_dimensions(spark: SparkSession, namespace: str) -> dict[str, int]:
     """Replace the three dimensions from the stored fact, side by side;
     their row counts."""
     fact = spark.table(qualified(namespace, FACT_TABLE))
-    builds = (("dim_user", dimensions.dim_user), ("dim_date", dimensions.dim_date), ("dim_track", dimensions.dim_track))
-    counts = run_concurrently([lambda b=b, n=n: replace_table(b(fact), namespace, n).count() for n, b in builds])
-    return {name: rows for (name, _), rows in zip(builds, counts)}
+    counts = run_concurrently([lambda b=b, n=n: replace_table(b(fact), namespace, n).count() for n, b in DIMENSIONS.items()])
+    return dict(zip(DIMENSIONS, counts))
 
 
 def refresh_star_schema(
@@ -121,6 +124,71 @@ def refresh_star_schema(
     return spark.createDataFrame(report, REFRESH_REPORT)
 
 
+def resume_refresh(
+    spark: SparkSession,
+    source: str,
+    lake_root: str,
+    namespace: str,
+    run_date,
+    trial_threshold: float = DEFAULT_TRIAL_THRESHOLD,
+    until: str | None = None,
+) -> DataFrame:
+    """The refresh for ``run_date``, without the steps that an earlier call has
+    finished from the same source tables; with ``until``, it ends once that table
+    is written.
+
+    A finished table holds an empty file named after the run date, the threshold
+    and the fingerprints of all source tables. The file is made last and is
+    replaced along with the table, so a half-written or newer table never counts as
+    finished, and any change to a source starts everything anew.
+
+    Returns layer, table_name, action (kept or written) and rows."""
+    day = run_date_text(run_date)
+    names = source_table_names(spark, source)
+    contents = run_concurrently([lambda n=n: fingerprint(read_source_table(spark, source, n)) for n in names])
+    state = repr((day, float(trial_threshold), sorted(zip(names, contents))))
+    mark = f"_finished-{hashlib.sha256(state.encode()).hexdigest()[:32]}"
+
+    def step(layer: str, name: str, place: Callable[[], str | None], write: Callable[[], object]):
+        def done() -> tuple[str, str, str, int]:
+            action = "kept"
+            folder = place()
+            if not folder or not exists(spark, f"{folder}/{mark}"):
+                action = "written"
+                write()
+                folder = place()
+                path, files = hadoop_path(spark, f"{folder}/{mark}")
+                files.create(path).close()
+            return layer, name, action, spark.read.option("recursiveFileLookup", "true").parquet(folder).count()
+
+        return name, done
+
+    def snapshot(layer: str, name: str, write: Callable[[], object]):
+        return step(layer_names[layer], name, lambda: snapshot_path(lake_root, layer, name, day), write)
+
+    def table(name: str, write: Callable[[], object]):
+        return step("gold", name, lambda: table_location(spark, namespace, name), write)
+
+    layer_names = {RAW: "bronze", CLEANED: "silver"}
+    land = lambda n: write_snapshot(read_source_table(spark, source, n), lake_root, RAW, n, day)
+    silver = lambda: read_snapshot(spark, lake_root, CLEANED, SILVER_DATASET, day)
+    fact = lambda: spark.table(qualified(namespace, FACT_TABLE))
+    ensure_namespace(spark, namespace)
+    # Steps of one group don't need one another and run side by side.
+    groups = [
+        [snapshot(RAW, n, lambda n=n: land(n)) for n in names],
+        [snapshot(CLEANED, SILVER_DATASET, lambda: build_silver(spark, lake_root, day, trial_threshold))],
+        [table(FACT_TABLE, lambda: load_fact(spark, silver(), namespace))],
+        [table(n, lambda n=n, build=build: replace_table(build(fact()), namespace, n)) for n, build in DIMENSIONS.items()],
+    ]
+    report: list[tuple[str, str, str, int]] = []
+    for group in groups:
+        report += run_concurrently([done for _, done in group])
+        if until in [name for name, _ in group]:
+            break
+    return spark.createDataFrame(report, "layer string, table_name string, action string, rows bigint")
+
+
 def publish_reports(spark: SparkSession, namespace: str) -> DataFrame:
     """Make the five standing reports from the stored fact and dimensions and
     store each in ``namespace`` as a table of its own name, replacing the last one.

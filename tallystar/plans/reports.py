@@ -248,6 +248,31 @@ def active_users_by_month(fact: DataFrame) -> DataFrame:
     )
 
 
+def buyers_trailing_year(fact: DataFrame) -> DataFrame:
+    """Exact number of distinct buyers in the twelve months up to each month, for
+    every month from the fact's first to its last.
+
+    The buyers of a month are bits of bitmaps, one for each 32,768 ids. Each
+    bitmap counts for twelve months, and the bitmaps of a month are united, so the
+    fact is read once and no buyer is shuffled twelve times. Ids should lie close
+    together: a bitmap takes 4 KB, however few of its ids occur."""
+    month = F.trunc("event_date", "month")
+    buyers = dated(fact).where(F.col("user_id").isNotNull()).select(month.alias("month"), "user_id").distinct()
+    monthly = buyers.groupBy("month", F.bitmap_bucket_number("user_id").alias("ids")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("user_id")).alias("bought")
+    )
+    counted = monthly.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(11)))).select(
+        F.add_months("month", F.col("ahead")).alias("month"), "ids", "bought"
+    )
+    united = counted.groupBy("month", "ids").agg(F.bitmap_count(F.bitmap_or_agg("bought")).alias("buyers"))
+    totals = united.groupBy("month").agg(F.sum("buyers").alias("buyers"))
+    bounds = dated(fact).agg(F.min(month).alias("first"), F.max(month).alias("last")).where("first is not null")
+    months = bounds.select(F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month"))
+    return months.join(totals, "month", "left").select(
+        F.year("month").alias("year"), F.month("month").alias("month"), F.coalesce("buyers", F.lit(0)).cast("long").alias("buyers")
+    )
+
+
 # Size of the distinct-count sketches, as log2 of the register count. Small
 # groups keep a list of 26-bit hashes, which is exact up to rare collisions;
 # groups past about 1,500 distinct values switch to 2**14 registers, a relative

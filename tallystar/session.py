@@ -56,6 +56,11 @@ def hadoop_path(spark: SparkSession, path: str):
     return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    found, files = hadoop_path(spark, path)
+    return files.exists(found)
+
+
 def made(folder: str) -> str:
     """Note that this process made ``folder``, and return it."""
     _made.add(folder)

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tallystar.session import run_concurrently
+from tallystar.operators.fingerprint import fingerprint
+from tallystar.session import exists, run_concurrently
 
 RAW = "raw"
 CLEANED = "cleaned"
@@ -73,6 +74,30 @@ def snapshot_folders(spark: SparkSession, root: str) -> list[str]:
     return sorted(r.rel for r in folders.collect())
 
 
+def publish_changes(spark: SparkSession, source_root: str, destination_root: str) -> DataFrame:
+    """Copy the snapshots below ``source_root`` that ``destination_root`` lacks or
+    holds with other rows, and write nothing else there.
+
+    Snapshots are compared by a fingerprint of their rows, for which both sides
+    are read once. Returns path, status (new, changed or unchanged) and rows, the
+    destination's row count afterwards."""
+    source, destination = source_root.rstrip("/"), destination_root.rstrip("/")
+    published = set(snapshot_folders(spark, destination)) if exists(spark, destination) else set()
+
+    def update(rel: str) -> tuple[str, str, int]:
+        rows, target = spark.read.parquet(f"{source}/{rel}"), f"{destination}/{rel}"
+        status = "new"
+        if rel in published:
+            same = fingerprint(rows) == fingerprint(spark.read.parquet(target))
+            status = "unchanged" if same else "changed"
+        if status != "unchanged":
+            rows.write.mode("overwrite").parquet(target)
+        return rel, status, spark.read.parquet(target).count()
+
+    report = run_concurrently([lambda r=r: update(r) for r in snapshot_folders(spark, source)])
+    return spark.createDataFrame(report, "path string, status string, rows bigint")
+
+
 def publish_lake(spark: SparkSession, source_root: str, destination_root: str) -> DataFrame:
     """Copy every snapshot below ``source_root`` to the same relative path below
     ``destination_root``, replacing what was there and touching nothing else.

@@ -5,7 +5,8 @@ registered as views under their own names, the rows one job returns. They
 are written for clarity, not speed: the typed fact, for instance, is spelled
 out as a conversion of the staged extract. Placeholders in braces expand to
 the shared building blocks kept in the files of the same name (``typed_fact``,
-``dim_user``, ``dim_track``, ``user_events``, ``parse_invoice_dates``).
+``dim_user``, ``dim_track``, ``user_events``, ``parse_invoice_dates``,
+``tracks_bought_together``).
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ def statement(name: str) -> str:
     """The full statement for ``name``, with every building block expanded."""
     text = _read(name)
     for _ in range(3):
-        for block in (*BLOCKS, "parse_invoice_dates"):
+        for block in (*BLOCKS, "parse_invoice_dates", "tracks_bought_together"):
             text = text.replace("{" + block + "}", _read(block))
     return text
 
