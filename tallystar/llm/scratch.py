@@ -22,4 +22,4 @@ def keep(df: DataFrame, label: str) -> DataFrame:
 def row_key() -> Column:
     """A key of a document, by which results about it find its row again: its
     doc_id and two hashes of its text. Equal rows have equal keys."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"), F.hash("text").alias("second_hash"))
+    return F.concat_ws("/", F.col("doc_id").cast("string"), F.xxhash64("text").cast("string"), F.hash("text").cast("string"))
