@@ -17,11 +17,8 @@ from pyspark.sql import functions as F
 from tallystar.llm.scratch import keep
 from tallystar.llm.shared import share
 from tallystar.llm.token_counts import byte_letters
-from tallystar.llm.token_streams import Transducer
+from tallystar.llm.token_streams import BYTE_LEVEL_PATTERN, Transducer
 
-# How byte-level vocabularies split a text before byte pairs merge. Runs are
-# possessive: giving characters back would never make them match.
-SPLIT_PATTERN = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
 # The id that ends every document.
 SEPARATOR = 0
 
@@ -43,7 +40,7 @@ SPARK_PIECES = (
 # Pieces that one task packs in the rounds after the first.
 PACKED_TOGETHER = 200_000
 # Runs of white space this long are left to the encoder that reads a text in
-# windows; the pattern above would fill the regex engine's stack with them.
+# windows; the splitting pattern would fill the regex engine's stack with them.
 LONG_SPACE = re.compile(r"\s{10000}")
 
 
@@ -54,7 +51,7 @@ def encoding(definition: str) -> tiktoken.Encoding:
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     vocab = spec["model"]["vocab"].items()
     ranks = {bytes(byte[c] for c in token): i for token, i in vocab if token not in special}
-    return tiktoken.Encoding("ranked", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return tiktoken.Encoding("ranked", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def best_fit(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -30,7 +30,8 @@ PART = 100_000
 REMEMBERED, SHORT = 300_000, 40
 # Ids that are decoded at a time.
 IDS_TOGETHER = 100_000
-# How byte-level vocabularies split a text if their file names no pattern.
+# How byte-level vocabularies split a text if their file names no pattern. Runs are
+# possessive: giving characters back would never make them match.
 BYTE_LEVEL_PATTERN = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
 
 
