@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallystar.plans import deliveries, dimensions, erasure, fact as factmod, refresh
-from tallystar.session import scratch_dir
 from tallystar.sources import lake
 from tallystar.sources.partitions import replace_partitions, restore_partitions
 from tallystar.sources.tables import OPERATIONAL_TABLES, STAGED_EVENTS, read_table
