@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from itertools import chain
 
@@ -23,8 +23,8 @@ LONGEST_GRAM = 4
 RANKED_APART = 64
 # Letters of a long word whose n-grams are taken at a time.
 STRETCH = 100
-# Backed-off words remembered by one Python worker.
-REMEMBERED = 300_000
+# Words, and n-grams of unseen words, remembered by one Python worker.
+REMEMBERED = 1_000_000
 
 
 @dataclass
@@ -32,57 +32,58 @@ class LanguageModel:
     """Log frequencies per language of words and of character n-grams.
 
     ``words`` and ``grams`` map a word, and an n-gram of a word padded with a
-    space on either side, to its row of ``logs``; those of words come first."""
+    space on either side, to its term. A term of a given size (0 for a word)
+    has the log frequency ``lacking[size]`` in languages that lack it. It gains
+    ``gains`` in those that have it: term t in the languages numbered
+    ``having[starts[t]:starts[t + 1]]``. So the model grows with what languages
+    have, not with the number of terms times that of languages."""
 
     languages: list[str]
     words: dict[str, int]
     grams: dict[str, int]
-    logs: np.ndarray
+    sizes: np.ndarray
+    starts: np.ndarray
+    having: np.ndarray
+    gains: np.ndarray
+    lacking: np.ndarray
     prior: np.ndarray
-    seen: dict[str, int] = field(default_factory=dict)
-    table: np.ndarray | None = None
-
-    def backoff(self, word: str) -> list[int]:
-        """Rows of the longest n-grams of an unseen word that are known at all."""
+    seen: dict[str, Sequence[int]] = field(default_factory=dict)
+    remembered: int = 0
+
+    def terms(self, word: str) -> Sequence[int]:
+        """The term of a known word; the longest n-grams of an unseen one that
+        are known at all."""
+        known = self.seen.get(word)
+        if known is None:
+            known = (self.words[word],) if word in self.words else self.backoff(word)
+            if self.remembered > REMEMBERED:
+                self.seen, self.remembered = {}, 0
+            self.seen[word] = known
+            self.remembered += 1 + len(known)
+        return known
+
+    def backoff(self, word: str) -> Sequence[int]:
         padded = f" {word} "
         for n in range(LONGEST_GRAM, 0, -1):
             found = map(self.grams.get, [padded[i : i + n] for i in range(len(padded) - n + 1)])
-            if grams := [g for g in found if g is not None]:
+            if grams := tuple(g for g in found if g is not None):
                 return grams
-        return []
-
-    def rows(self, words: Collection[str]) -> list[int]:
-        """Where ``table`` has the words, after adding those not met before."""
-        rows = list(map(self.seen.get, words))
-        if None not in rows:
-            return rows
-        if self.table is None or len(self.seen) + len(words) > len(self.table):
-            self.seen = dict(self.words)
-            self.table = np.empty((len(self.words) + max(REMEMBERED, len(words)), len(self.languages)))
-            self.table[: len(self.words)] = self.logs[: len(self.words)]
-            rows = list(map(self.seen.get, words))
-        unseen = [word for word, row in zip(words, rows) if row is None]
-        grams = list(map(self.backoff, unseen))
-        sizes = np.fromiter(map(len, grams), np.int64, len(grams))
-        first = len(self.seen)
-        means = self.table[first : first + len(unseen)]
-        means[:] = 0
-        if sizes.any():
-            ends = np.cumsum(sizes)[sizes > 0]
-            sums = np.add.reduceat(self.logs[list(chain.from_iterable(grams))], np.append(0, ends[:-1]))
-            means[sizes > 0] = sums / sizes[sizes > 0, None]
-        added = range(first, first + len(unseen))
-        self.seen.update(zip(unseen, added))
-        new = iter(added)
-        return [next(new) if row is None else row for row in rows]
+        return ()
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its posterior probability."""
         counts = Counter(WORD.findall((text or "").lower()))
         if not self.languages or not any(c.isalpha() for word in counts for c in word):
             return UNDETERMINED, 0.0
-        rows = self.rows(counts)
-        scores = self.prior + np.fromiter(counts.values(), float, len(counts)) @ self.table[rows]
+        found = list(map(self.terms, counts))
+        parts = np.fromiter(map(len, found), np.int64, len(found))
+        terms = np.fromiter(chain.from_iterable(found), np.int64, parts.sum())
+        # An unseen word counts as the mean of its n-grams.
+        weights = np.repeat(np.fromiter(counts.values(), float, len(counts)) / np.maximum(parts, 1), parts)
+        held = self.starts[terms + 1] - self.starts[terms]
+        entries = np.arange(held.sum()) + np.repeat(self.starts[terms + 1] - np.cumsum(held), held)
+        gained = np.bincount(self.having[entries], self.gains[entries] * np.repeat(weights, held), len(self.languages))
+        scores = self.prior + np.bincount(self.sizes[terms], weights, LONGEST_GRAM + 1) @ self.lacking + gained
         best = int(scores.argmax())
         return self.languages[best], float(1 / np.exp(scores - scores[best]).sum())
 
@@ -110,7 +111,7 @@ def fit_languages(labelled: DataFrame, max_documents: int = 20_000, max_terms: i
     sizes = labelled.groupBy("lang").count().collect()
     languages = sorted(r["lang"] for r in sizes)
     if not languages:
-        return LanguageModel([], {}, {}, np.zeros((0, 0)), np.zeros(0))
+        return LanguageModel([], {}, {}, *[np.zeros(0)] * 6)
     portion = min(1.0, max_documents / sum(r["count"] for r in sizes))
     drawn = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < portion * (1 << 20))
     words = (
@@ -132,23 +133,29 @@ def fit_languages(labelled: DataFrame, max_documents: int = 20_000, max_terms: i
         .agg(F.sum("n").alias("n"))
     )
     counted = _largest(words.withColumn("size", F.lit(0)).unionByName(grams), max_terms)
-    counts = counted.select("lang", "size", "term", "n").orderBy("size", "lang", F.desc("n"), "term").toArrow().to_pandas()
-    column = {lang: i for i, lang in enumerate(languages)}
+    counts = counted.select("lang", "size", "term", "n").orderBy("size", "term", "lang").toArrow().to_pandas()
+    size, n = counts["size"].to_numpy(np.int64), counts["n"].to_numpy(float)
+    having = np.searchsorted(languages, counts["lang"].to_numpy(str)) if len(counts) else np.zeros(0, np.int64)
+    # A term's rows lie together; the first of them names it.
+    first = np.flatnonzero(~counts.duplicated(["size", "term"]).to_numpy())
     maps: dict[bool, dict[str, int]] = {True: {}, False: {}}
-    table = np.full((len(counts), len(languages)), 0.5)
+    for term, (text, of_size) in enumerate(zip(counts["term"].to_numpy()[first], size[first])):
+        maps[of_size == 0][text] = term
+    # Every count is raised by a half, so that no frequency is zero.
     totals = np.ones((LONGEST_GRAM + 1, len(languages)))
-    sizes_of = np.zeros(len(counts), int)
-    for lang, size, term, n in counts.itertuples(index=False):
-        known = maps[size == 0]
-        row = known.setdefault(term, len(maps[True]) + len(maps[False]))
-        table[row, column[lang]] += n
-        totals[size, column[lang]] += n
-        sizes_of[row] = size
-    used = len(maps[True]) + len(maps[False])
-    per_language = {r["lang"]: r["count"] for r in sizes}
-    prior = np.log(np.array([per_language[x] for x in languages], float) / sum(per_language.values()))
-    logs = np.log(table[:used]) - np.log(totals[sizes_of[:used]])
-    return LanguageModel(languages, maps[True], maps[False], logs, prior)
+    np.add.at(totals, (size, having), n)
+    per_language = np.array([r["count"] for r in sorted(sizes, key=lambda r: r["lang"])], float)
+    return LanguageModel(
+        languages,
+        words=maps[True],
+        grams=maps[False],
+        sizes=size[first],
+        starts=np.append(first, len(counts)),
+        having=having,
+        gains=np.log(2 * n + 1),
+        lacking=np.log(0.5 / totals),
+        prior=np.log(per_language / per_language.sum()),
+    )
 
 
 def language(text: Column, model: LanguageModel, df: DataFrame) -> Column:
