@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallystar import streaming
 from tallystar.operators import changes, joins, quality
 from tallystar.plans import affinity, curate, dimensions, fact as factmod, refresh, reports
-from tallystar.session import scratch_dir
+from tallystar.session import scratch_dir, stored
 from tallystar.sources import catalog, lake
 from tallystar.sources.tables import OPERATIONAL_TABLES, STAGED_EVENTS, read_table, table_path
 
@@ -318,7 +318,8 @@ def invoice_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _fact(spark, data_dir)
+    # Six totals read the fact; stored, it is converted once.
+    f = stored(_fact(spark, data_dir), "reconciled-fact")
     return reports.revenue_reconciliation(
         f,
         dimensions.dim_user(f),

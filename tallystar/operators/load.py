@@ -127,7 +127,7 @@ def convert_by_name(df: DataFrame, target: StructType, keep_source: list[str] |
         lower = {n.lower(): n for n in types}
         for name in keep_source:
             src = lower.get(name.lower())
-            extra.append((F.col(f"`{src}`") if src else F.lit(None)).alias(f"source_{name}"))
+            extra.append((F.col(f"`{src}`") if src else F.lit(None).cast("string")).alias(f"source_{name}"))
     return df.select(*out, clean.alias(CLEAN), failed_names.alias(FAILED), *extra)
 
 

@@ -114,3 +114,17 @@ def test_a_refresh_goes_on_where_it_stopped(spark, data_root, namespace, tmp_pat
     jobs.refresh_star_schema(spark, folder, lake_root=str(tmp_path / "other"), namespace=clean)
     for name in tables:
         assert as_multiset(spark.table(f"{namespace}.{name}").collect()) == as_multiset(spark.table(f"{clean}.{name}").collect())
+
+
+def test_one_pass_loads_the_fact_and_its_rejects(spark, namespace):
+    # Made-up rows: the second has an impossible date; there is no invoice_date at all.
+    good, bad = (1, "2024-02-29", 2.0), (2, "2024-02-30", 3.0)
+    for rows in ([good, bad], [good], [bad], [], [good, bad, bad]):
+        staged = spark.createDataFrame(rows, "Event_ID long, event_date string, quantity double")
+        counts = factmod.load_fact(spark, staged, namespace)
+        fact = spark.table(f"{namespace}.{factmod.FACT_TABLE}")
+        rejects = spark.table(f"{namespace}.{factmod.REJECT_TABLE}")
+        assert fact.schema.fieldNames() == factmod.fact_rows(staged).columns
+        assert [r.event_id for r in fact.collect()] == [1] * rows.count(good)
+        assert [tuple(r) for r in rejects.collect()] == [(2, None, "2024-02-30", ["event_date"])] * rows.count(bad)
+        assert counts == {"loaded": rows.count(good), "rejected": rows.count(bad)}
