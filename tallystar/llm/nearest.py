@@ -9,10 +9,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.llm.vector_grid import first_k, ranked, search_blocks, usable
+from tallystar.llm.vector_grid import ROWS_TOGETHER, Measure, first_k, search_shards, usable
 
 # Queries whose candidates are marked at once.
 MARKED_TOGETHER = 128
+# Coarse buckets in a shard. With more of them their boxes are tighter, and comparing queries with them takes longer.
+BUCKETS_A_SHARD = 32
 
 
 @dataclass(frozen=True)
@@ -62,31 +64,27 @@ def probe_order(projections: int, probes: int) -> np.ndarray:
     return order
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, hashing: Hashing = Hashing()) -> DataFrame:
-    """The ``k`` nearest rows of ``vectors`` found for each row of ``queries``.
+def _distance_to_boxes(queries: np.ndarray, least: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """The distance of each query to the nearest point of each box, less what rounding may add."""
+    square = np.zeros((len(queries), len(least)))
+    for q, low, high in zip(queries.T, least.T, most.T):
+        square += np.maximum(np.maximum(low - q[:, None], q[:, None] - high), 0) ** 2
+    return np.sqrt(square) * (1 - 1e-9)
 
-    Both have vec_id and vector (an array of numbers); other columns are
-    ignored. Nearness is Euclidean distance in double precision; a row with the
-    query's own vec_id is no candidate. Vectors that are null, empty, zero or
-    hold null or non-finite components take no part; a vector meets only
-    vectors of its length; a repeated row counts once.
-
-    Every row is hashed into all tables of its block. A query visits its own
-    and the likeliest neighbouring buckets of each table; the distances of all
-    rows found there are computed exactly. If they are fewer than ``k``, the
-    whole block is searched.
 
-    Returns query_id, rank (from 1), vec_id and score (the distance), ties to
-    the smaller vec_id."""
-    part = lambda df: df.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>")).where(
-        usable(F.col("vector")) & F.exists("vector", lambda x: x != 0) & F.col("vec_id").isNotNull()
-    )
-    rows = part(vectors)
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    scale = float(rows.agg(F.sqrt(F.avg(square))).first()[0] or 1.0)
+def measure(k: int, hashing: Hashing, scale: float) -> Measure:
+    """Euclidean distance among vectors whose root mean square length is ``scale``."""
     steps = probe_order(hashing.projections, hashing.probes)
 
-    def search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray):
+    def buckets(vectors: np.ndarray, count: int) -> np.ndarray:
+        # A projection has two or three cells in use. A single shard needs no buckets.
+        projections = int(np.ceil(np.log2(count * BUCKETS_A_SHARD) / 1.5)) if count > 1 else 0
+        random = np.random.default_rng(hashing.seed)
+        directions = random.standard_normal((vectors.shape[1], projections)) / (hashing.cell * scale)
+        cells = np.floor(vectors @ directions + random.random(projections)).astype(np.int64)
+        return cells @ (1 << np.arange(projections, dtype=np.int64) * 2)
+
+    def search(query_ids: np.ndarray, queries: np.ndarray, most_cost: np.ndarray, ids: np.ndarray, rows: np.ndarray):
         random = np.random.default_rng(hashing.seed)
         tables = []
         for _ in range(hashing.tables):
@@ -116,12 +114,43 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, hash
             for i, query in enumerate(asked):
                 others = ids != query_ids[start + i]
                 near = np.flatnonzero(candidate[i] & others)
-                if len(near) < k:
+                if len(near) < k and np.isinf(most_cost[start + i]):
                     near = np.flatnonzero(others)
                 away = rows[near] - query
                 distance = np.sqrt(np.einsum("ij,ij->i", away, away))
+                within = distance <= most_cost[start + i]
+                near, distance = near[within], distance[within]
                 best = first_k(distance, ids[near], k)
                 found.append((np.full(len(best), start + i), near[best], distance[best]))
         return tuple(map(np.concatenate, zip(*found)))
 
-    return ranked(search_blocks(part(queries), rows, search, "double"), k, F.asc("score"))
+    return Measure(buckets, _distance_to_boxes, search, "double", highest_first=False)
+
+
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, k: int = 10, hashing: Hashing = Hashing(), rows_together: int = ROWS_TOGETHER
+) -> DataFrame:
+    """The ``k`` nearest rows of ``vectors`` found for each row of ``queries``.
+
+    Both have vec_id and vector (an array of numbers); other columns are
+    ignored. Nearness is Euclidean distance in double precision; a row with the
+    query's own vec_id is no candidate. Vectors that are null, empty, zero or
+    hold null or non-finite components take no part; a vector meets only
+    vectors of its length; a repeated row counts once.
+
+    Similar rows are dealt to shards of about ``rows_together`` rows, and a query
+    searches those that could hold one of its neighbours (see
+    ``tallystar.llm.vector_grid``). There, rows are hashed into several tables. A
+    query visits its own and the likeliest neighbouring buckets of each table; the
+    distances of all rows found are computed exactly. A shard is searched whole
+    only while a query has fewer than ``k`` answers.
+
+    Returns query_id, rank (from 1), vec_id and score (the distance), ties to
+    the smaller vec_id."""
+    part = lambda df: df.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>")).where(
+        usable(F.col("vector")) & F.exists("vector", lambda x: x != 0) & F.col("vec_id").isNotNull()
+    )
+    rows = part(vectors)
+    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
+    scale = float(rows.agg(F.sqrt(F.avg(square))).first()[0] or 1.0)
+    return search_shards(part(queries), rows, measure(k, hashing, scale), k, rows_together)
