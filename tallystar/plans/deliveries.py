@@ -110,8 +110,8 @@ def take_delivery(spark: SparkSession, staged: DataFrame, namespace: str) -> lis
     root = _months(spark, namespace)
     restore_partitions(spark, root)
     with intermediates_removed(spark):
-        converted = converted_events(staged)
-        delivered = stored(_with_month(loaded_rows(converted, FACT_USER_EVENTS)), "delivered")
+        converted = stored(converted_events(staged), "delivered")
+        delivered = _with_month(loaded_rows(converted, FACT_USER_EVENTS))
         fact = stored_fact(spark, namespace)
         ids = delivered.select("event_id").where("event_id is not null").distinct()
         replaced = stored(fact.join(ids, "event_id", "left_semi").select("user_id", *dimensions.TRACK_KEYS, MONTH), "replaced")
