@@ -175,5 +175,5 @@ def language(text: Column, model: LanguageModel, df: DataFrame) -> Column:
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with its own columns and a struct column ``predicted`` of lang
     and score, which replaces a column of that name. Repeated rows get equal
-    predictions."""
+    predictions, and an empty table gives no rows."""
     return docs.withColumn("predicted", language(F.col("text"), model, docs))

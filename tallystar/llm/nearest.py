@@ -146,7 +146,7 @@ def nearest_neighbours(
     only while a query has fewer than ``k`` answers.
 
     Returns query_id, rank (from 1), vec_id and score (the distance), ties to
-    the smaller vec_id."""
+    the smaller vec_id. Without rows or queries there are no rows."""
     part = lambda df: df.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>")).where(
         usable(F.col("vector")) & F.exists("vector", lambda x: x != 0) & F.col("vec_id").isNotNull()
     )

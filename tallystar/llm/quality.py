@@ -152,7 +152,8 @@ def quality_score(text: Column, model: QualityModel, df: DataFrame) -> Column:
 def score_quality(docs: DataFrame, model: QualityModel, accepted: float = 0.3) -> DataFrame:
     """``docs`` with its own columns, ``score`` and ``predicted`` (1 from
     ``accepted`` on, else 0), which replace columns of these names. Every row is
-    scored on its whole text alone; equal texts get equal scores."""
+    scored on its whole text alone; equal texts get equal scores, and an empty
+    table gives no rows."""
     return docs.withColumn("score", quality_score(F.col("text"), model, docs)).withColumn(
         "predicted", (F.col("score") >= accepted).cast("int")
     )

@@ -193,7 +193,8 @@ def secret_spans(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` with its own columns and the spans of its secrets in ``secrets``,
-    which replaces a column of that name. Texts are read whole."""
+    which replaces a column of that name. Texts are read whole; repeated rows
+    get equal spans, and an empty table gives no rows."""
     return docs.withColumn("secrets", secret_spans(F.col("text"), rules))
 
 

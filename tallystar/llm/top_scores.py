@@ -79,7 +79,8 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int = 10, rows_togethe
     from the highest bound down and stops once the next bound is below its k-th
     score; ranges that tie with it are read, since a tie goes to the smaller vec_id.
 
-    Returns query_id, rank (from 1), vec_id and score."""
+    Returns query_id, rank (from 1), vec_id and score. Without rows or queries there
+    are no rows."""
     part = lambda df: df.where(usable(F.col("vector")) & F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")
     )

@@ -38,8 +38,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     ignored; a null path is empty.
 
     Returns page_id, host, path, rule (host and path, or null) and verdict (the
-    rule's, else ``default``), one row per row of ``pages``; other columns are
-    ignored.
+    rule's, else ``default``), one row per row of ``pages``, repeated rows
+    included; other columns are ignored. A null url has an empty host and path,
+    and an empty table gives no rows.
 
     Each page has one key per domain its host belongs to, and each rule one
     interval in the sorted keys of its domain: those that start with its path.

@@ -91,3 +91,20 @@ def test_the_longest_rule_wins(spark):
     assert [got[i] for i in range(1, 9)] == [
         ("a.org/x/y", "allow"), ("b.a.org", "block"), ("org/", "allow"), ("org/", "allow"), *[(None, "allow")] * 4
     ]
+
+
+def test_random_addresses_match_a_plain_search(spark):
+    random = np.random.default_rng(11)
+    some = lambda choices, most: [str(c) for c in random.choice(choices, random.integers(0, most + 1))]
+    host = lambda: ".".join(some(["a", "b", "ab"], 3) + ["org"])
+    path = lambda: "".join(["/", *some(["x", "y", "/", "é"], 4)])
+    rules = list({(host(), path()): str(random.choice(["allow", "block"])) for _ in range(60)}.items())
+    pages = [(i, host(), path()) for i in range(1500)]
+    judged = url_rules.judge_urls(
+        spark.createDataFrame([(i, f"https://{h}{p}?q#f") for i, h, p in pages], "page_id long, url string"),
+        spark.createDataFrame([(*place, verdict) for place, verdict in rules], "host string, path string, verdict string"),
+    )
+    got = {r.page_id: (r.rule, r.verdict) for r in judged.collect()}
+    for i, h, p in pages:
+        fitting = [(len(rh + rp), len(rh), rh + rp, v) for (rh, rp), v in rules if f".{h}".endswith(f".{rh}") and p.startswith(rp)]
+        assert got[i] == (max(fitting)[2:] if fitting else (None, "allow"))
