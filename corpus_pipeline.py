@@ -14,8 +14,8 @@ from tallystar.llm.scratch import keep
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told; name the language of those
-    that came without one."""
+    """Drop documents whose language cannot be told, those with a null or empty
+    text among them; name the language of those that came without one."""
     model = language.fit_languages(docs)
     judged = docs.select(F.struct("*").alias("row"), language.language(F.col("text"), model, docs).alias("found"))
     known = judged.where((F.col("found.lang") != language.UNDETERMINED) & (F.col("found.score") >= 0.5))
@@ -24,18 +24,22 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates. Null and empty texts
+    form one group."""
     return near_duplicates.without_near_duplicates(docs, shingle_words=3, max_bits=2)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace every secret in the texts by a mask."""
+    """Replace every secret in the texts by a mask, and count the characters of
+    each text again in ``n_chars``, which the documents must have. Null texts stay
+    null."""
     cleaned = docs.withColumn("text", secret_scan.mask_secrets(F.col("text")))
     return cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat documents until every language reaches its weight; none is lost."""
+    """Repeat documents until every language reaches its weight; none is lost,
+    those with a null or empty text included."""
     _, rates = jobs.language_rates(docs)
     return mixing.mix(docs, rates)
 
