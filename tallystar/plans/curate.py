@@ -8,17 +8,18 @@ Plan shape, chosen for large data:
 
 * The invoice is joined to its customer, and the track to its album and artist,
   before either meets the lines. Left joins chained on the lookup side give the
-  same rows, and the line table (the largest input) is then shuffled on its
-  invoice id and looked up against the catalog chain, whose join adaptive
-  execution turns into a broadcast while the catalog stays small.
-* The trial flag needs each user's spend over all of that user's rows. It is a
-  grouped sum (combined map-side, so one large account costs nothing extra)
-  joined back on the user id, rather than a window, which would send every row
-  of one user to a single task.
+  same rows. The lines meet the catalog first, while they hold little more than
+  ids, and the texts of the invoice last, so no shuffle carries these texts.
+* The trial flag needs each user's spend over all of that user's rows. Lines are
+  summed per invoice and invoices per user, so the flag is known before the
+  invoice meets its lines, and the finished rows are neither stored nor shuffled
+  to find it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,26 +80,43 @@ def line_amounts(lines: DataFrame) -> DataFrame:
     )
 
 
-def joined_events(sources: dict[str, DataFrame]) -> DataFrame:
-    """The curated rows before the trial flag: every line with its invoice,
-    customer and catalog columns."""
+def _checked(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
     missing = [name for name in SOURCES if name not in sources]
     if missing:
         raise MissingSourceError(f"source tables missing: {missing}")
-    lines = sources["invoice_line"]
-    price = resolve_column(lines, PRICE_FRAGMENT)
+    return sources
+
+
+def _buyers(sources: dict[str, DataFrame]) -> DataFrame:
+    """The invoices with their customer. Their date text is parsed here, once for
+    all lines of an invoice."""
     buyers = invoices_with_customer(sources["invoice"], sources["store_customer"])
-    catalog = tracks_with_artist(sources["track"], sources["album"], sources["artist"])
+    return buyers.withColumn("InvoiceDate", parse_datetime_text(F.col("InvoiceDate")))
+
+
+def _catalog(sources: dict[str, DataFrame]) -> DataFrame:
+    return tracks_with_artist(sources["track"], sources["album"], sources["artist"])
+
+
+def joined_events(sources: dict[str, DataFrame], buyers: DataFrame | None = None) -> DataFrame:
+    """The curated rows before the trial flag: every line with its invoice,
+    customer and catalog columns. ``buyers`` are the invoices with their customer,
+    if the caller has them; columns that they have besides come last."""
+    lines = _checked(sources)["invoice_line"]
+    price = resolve_column(lines, PRICE_FRAGMENT)
+    buyers = _buyers(sources) if buyers is None else buyers
+    own = {"CustomerId": "__customer", "InvoiceDate": "__invoice_ts", "Country": "country", "City": "city"}
+    more = [c for c in buyers.columns if c not in (*own, "InvoiceId")]
     joined = lookup(
         lines.select("InvoiceLineId", "InvoiceId", "TrackId", F.col(price).alias("__line_price"), "Quantity"),
-        buyers,
-        "InvoiceId",
-        "InvoiceId",
-        {"CustomerId": "__customer", "InvoiceDate": "__invoice_date", "Country": "country", "City": "city"},
+        _catalog(sources),
+        "TrackId",
+        "TrackId",
+        {"AlbumId": "album_id", "ArtistId": "artist_id"},
     )
-    joined = lookup(joined, catalog, "TrackId", "TrackId", {"AlbumId": "album_id", "ArtistId": "artist_id"})
+    joined = lookup(joined, buyers, "InvoiceId", "InvoiceId", own | {c: c for c in more})
     quantity = with_default(F.col("Quantity"), 1).cast("bigint")
-    ts = parse_datetime_text(F.col("__invoice_date"))
+    ts = F.col("__invoice_ts")
     return joined.select(
         F.col("InvoiceLineId").cast("bigint").alias("event_id"),
         F.col("__customer").cast("bigint").alias("user_id"),
@@ -115,6 +133,7 @@ def joined_events(sources: dict[str, DataFrame]) -> DataFrame:
         F.col("country"),
         F.col("city"),
         composite_key(F.col("InvoiceId"), F.col("__customer")).alias("session_id"),
+        *more,
     )
 
 
@@ -137,25 +156,47 @@ def _trial(user: Column, spend: Column, threshold: float) -> Column:
     return threshold_flag(user, spend, threshold)
 
 
+def _spend_by_customer(sources: dict[str, DataFrame], keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """``lifetime_spend_by_user`` of the joined rows for known users, without
+    joining them: lines are summed per invoice, then invoices per user.
+
+    A line counts as often as the joined rows repeat it: once for each catalog
+    row of its track and each row of its invoice and customer."""
+    lines = sources["invoice_line"]
+    repeated = _catalog(sources).groupBy("TrackId").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    quantity = with_default(F.col("Quantity"), 1).cast("bigint")
+    amount = money(line_amount(quantity, F.col(resolve_column(lines, PRICE_FRAGMENT))))
+    sold = lookup(
+        lines.select("InvoiceId", "TrackId", amount.alias("amount")),
+        keep(repeated, "repeated-tracks"),
+        "TrackId",
+        "TrackId",
+        {"copies": "copies"},
+    )
+    counted = F.when(F.col("copies").isNull(), F.col("amount")).otherwise(F.col("amount") * F.col("copies"))
+    invoices = sold.groupBy("InvoiceId").agg(F.sum(counted).alias("spend"))
+    users = _buyers(sources).select("InvoiceId", F.col("CustomerId").cast("bigint").alias("user_id")).join(invoices, "InvoiceId")
+    spend = users.where("user_id is not null").groupBy("user_id").agg(F.sum("spend").cast("double").alias("lifetime_spend"))
+    return keep(spend, "user-spend")
+
+
 def user_events(
     sources: dict[str, DataFrame], trial_threshold: float = DEFAULT_TRIAL_THRESHOLD, materialize: bool = True
 ) -> DataFrame:
     """The sixteen-column curated table from the six source tables.
 
-    The flag needs the joined rows twice, once per row and once summed per
-    user. With ``materialize`` the joined rows are computed once and written
-    as Parquet to a new folder below ``spark.checkpoint.dir`` (shared by all
-    executors), so the five lookups and their shuffles of the line table run
-    once, and a lost executor recomputes nothing upstream of them; without it
-    Spark plans both uses from the sources."""
-    events = joined_events(sources)
-    if materialize:
-        events = stored(events, "joined-events")
-    spend = _stored_spend(events)
-    flagged = events.join(spend, "user_id", "left").withColumn(
-        "is_trial_user", _trial(F.col("user_id"), F.col("lifetime_spend"), trial_threshold)
-    )
-    return flagged.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in USER_EVENTS.fields])
+    With ``materialize`` the spend per user and the tracks that the catalog
+    repeats are written to new folders below ``spark.checkpoint.dir`` (shared by
+    all executors). Their sizes are then known when the large joins are planned,
+    and a user with many invoices can be split. Without it Spark plans
+    everything from the sources."""
+    spend = _spend_by_customer(_checked(sources), stored if materialize else lambda df, _: df)
+    user = F.col("CustomerId").cast("bigint")
+    flag = _trial(user, F.col("lifetime_spend"), trial_threshold).alias("is_trial_user")
+    buyers = _buyers(sources)
+    flagged = buyers.join(spend, user == F.col("user_id"), "left").select(*buyers.columns, flag)
+    events = joined_events(sources, flagged).withColumn("is_trial_user", F.coalesce("is_trial_user", F.lit(False)))
+    return events.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in USER_EVENTS.fields])
 
 
 def customer_lifetime_spend(events: DataFrame) -> DataFrame:

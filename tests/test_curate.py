@@ -65,3 +65,26 @@ def test_missing_table_or_price_column_is_refused(spark):
 def test_price_column_found_by_name_fragment(spark):
     rows = curate.user_events(_sources(spark, price_column="Line_UnitPrice"), materialize=False).collect()
     assert sorted(r.unit_price for r in rows if r.unit_price is not None)[0] == 0.49
+
+
+def test_only_small_tables_are_stored_on_the_way(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(curate, "stored", lambda df, label: kept.append(df) or df)
+    # Six lines of one invoice, so a table with a row per line has more than five.
+    sources = _sources(spark)
+    line = sources["invoice_line"].limit(1)
+    for _ in range(6):
+        sources["invoice_line"] = sources["invoice_line"].unionByName(line)
+    assert curate.user_events(sources).count() == 20
+    assert kept and all(df.count() <= 2 for df in kept)
+
+
+def test_spend_counts_lines_as_often_as_lookups_repeat_them(spark):
+    sources = _sources(spark)
+    # Made-up customer 7 and invoice 10 are listed twice each.
+    for name in ("store_customer", "invoice"):
+        sources[name] = sources[name].unionByName(sources[name].limit(1))
+    spend = {r.user_id: r.lifetime_spend for r in curate.lifetime_spend_by_user(curate.joined_events(sources)).collect()}
+    assert spend[7] == 4 * 9.91
+    for threshold, flag in ((4 * 9.91, False), (4 * 9.91 + 0.01, True)):
+        assert {r.is_trial_user for r in curate.user_events(sources, threshold).where("user_id = 7").collect()} == {flag}

@@ -29,6 +29,8 @@ def test_date_text_rules(spark):
         ("2024-03-05T10:11:12", dt.datetime(2024, 3, 5, 10, 11, 12)),
         ("  2024-03-05 10:11:12.987654 ", dt.datetime(2024, 3, 5, 10, 11, 12, 987654)),
         ("2024-03-05", dt.datetime(2024, 3, 5)),
+        ("\t2024-03-05T10:11:12\r\n", dt.datetime(2024, 3, 5, 10, 11, 12)),
+        ("2024-03-05\u0000", None),
         ("2023-02-30 10:00:00", None),
         ("2024-13-01 09:15:00", None),
         ("0000-00-00 00:00:00", None),
