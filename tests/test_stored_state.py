@@ -116,6 +116,13 @@ def test_a_refresh_goes_on_where_it_stopped(spark, data_root, namespace, tmp_pat
         assert as_multiset(spark.table(f"{namespace}.{name}").collect()) == as_multiset(spark.table(f"{clean}.{name}").collect())
 
 
+def test_a_load_writes_rows_without_sorting_them_by_kind(spark, data_root, namespace, tmp_path):
+    factmod.load_fact(spark, read_table(spark, tables_dir(data_root, "odd"), STAGED_EVENTS), namespace)
+    assert spark.table(f"{namespace}.{factmod.REJECT_TABLE}").count() > 0
+    # A write into one folder per kind of row would sort all rows of a task first.
+    assert list((tmp_path / "tables").rglob("*.parquet")) and not list((tmp_path / "tables").rglob("*=*"))
+
+
 def test_one_pass_loads_the_fact_and_its_rejects(spark, namespace):
     # Made-up rows: the second has an impossible date; there is no invoice_date at all.
     good, bad = (1, "2024-02-29", 2.0), (2, "2024-02-30", 3.0)
