@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallystar.plans.fact import load_fact
 from tallystar.plans.refresh import SILVER_DATASET, build_dimensions
-from tallystar.session import run_concurrently
+from tallystar.session import intermediates_removed, run_concurrently, stored
 from tallystar.sources.lake import CLEANED, RAW, read_snapshot, snapshot_folders
 from tallystar.sources.partitions import replace_partitions, restore_partitions
 
@@ -52,7 +52,12 @@ def erase_customers(spark: SparkSession, lake_root: str, customers: DataFrame, n
     for dataset in PERSONAL:
         restore_partitions(spark, f"{root}/{dataset}")
     ids = customers.select(F.col(customers.columns[0]).cast("long").alias("erased_id")).where("erased_id is not null").distinct()
+    with intermediates_removed(spark):
+        # Stored, their size is known: few ids go to every task, and no snapshot is shuffled to find them.
+        return _erase(spark, root, stored(ids, "erased-ids"), namespace)
 
+
+def _erase(spark: SparkSession, root: str, ids: DataFrame, namespace: str | None) -> DataFrame:
     def erase(path: str) -> tuple[str, int, int]:
         dataset, day = path.rsplit("/", 1)
         rows = spark.read.parquet(f"{root}/{path}")

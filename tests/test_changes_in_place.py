@@ -72,6 +72,23 @@ def test_a_partition_lost_in_a_stop_is_put_back(spark, tmp_path):
     assert read() == [(1, "a"), (3, "b")]
 
 
+def test_ids_to_erase_are_worked_out_once(spark, tmp_path):
+    root, read = str(tmp_path / "lake"), spark.sparkContext.accumulator(0)
+    customers = spark.createDataFrame([(i, "made up") for i in range(20)], "CustomerId long, City string")
+    for day in ("2026-07-01", "2026-07-02"):
+        lake.write_snapshot(customers, root, lake.RAW, "store_customer", day)
+
+    @F.udf("long")
+    def seen(i):
+        read.add(1)
+        return i
+
+    gone = spark.range(3).select(seen("id").alias("CustomerId"))
+    assert {r.changed_rows for r in erasure.erase_customers(spark, root, gone).collect()} == {3}
+    # Once for the null check and once for the value at most, whatever the number of snapshots.
+    assert read.value <= 6
+
+
 def test_erased_customers_leave_only_their_sales(spark, data_root, tmp_path):
     folder, root = tables_dir(data_root, "odd"), str(tmp_path / "lake")
     for day in ("2026-07-01", "2026-07-02"):
