@@ -3,10 +3,11 @@
 Every dimension comes from the fact, not from the source tables, so a customer
 who never bought and a track that never sold have no row.
 
-Plan shape, chosen for large data: each dimension is one grouped aggregate over
+Plan shape, chosen for large data: each dimension is a grouped aggregate over
 the fact, combined map-side before its shuffle, so a single large account or
-best-selling track costs no more than any other key. Distinct invoice counts
-use Spark's exact two-level distinct aggregation. The calendar is generated as a
+best-selling track costs no more than any other key. Distinct invoices are found
+apart from the sums: nearly every line is a new pair of track and invoice, so the
+pairs are shuffled as ids alone. The calendar is generated as a
 distributed range whose length is the span of event dates, not the number of
 fact rows.
 """
@@ -38,9 +39,9 @@ def dim_user(fact: DataFrame) -> DataFrame:
     row was flagged as a trial user.
 
     Spark sorts its input to find the greatest text, so rows are first summed
-    per order and place, which it does by hashing; only the sums are sorted."""
+    per place, which it does by hashing; only the sums are sorted."""
     amount = money(F.col("total_amount"))
-    orders = fact.groupBy("user_id", "invoice_id", "country", "city").agg(
+    places = fact.groupBy("user_id", "country", "city").agg(
         F.min("event_date").alias("first_event_date"),
         F.max("event_date").alias("last_event_date"),
         F.count(F.lit(1)).alias("events"),
@@ -48,12 +49,13 @@ def dim_user(fact: DataFrame) -> DataFrame:
         F.count(amount).alias("priced"),
         F.max("is_trial_user").alias("is_trial_user"),
     )
+    orders = fact.groupBy("user_id").agg(F.count_distinct("invoice_id").alias("orders"))
     spend = F.sum("spend").cast("double")
-    out = orders.groupBy("user_id").agg(
+    out = places.unionByName(orders, allowMissingColumns=True).groupBy("user_id").agg(
         F.min("first_event_date").alias("first_event_date"),
         F.max("last_event_date").alias("last_event_date"),
         F.sum("events").alias("total_events"),
-        F.count_distinct("invoice_id").alias("total_orders"),
+        F.sum("orders").alias("total_orders"),
         spend.alias("total_spend"),
         F.try_divide(spend, F.sum("priced").cast("double")).alias("avg_order_value"),
         F.max("country").alias("country"),
@@ -66,11 +68,13 @@ def dim_user(fact: DataFrame) -> DataFrame:
 def dim_track(fact: DataFrame) -> DataFrame:
     """One row per (track, album, artist) of the fact, null keys grouping
     together: activity dates, events, orders, revenue and mean line revenue."""
-    out = fact.groupBy(*TRACK_KEYS).agg(
+    events = fact.select(*TRACK_KEYS, "event_date", "total_amount", F.lit(1).alias("event"))
+    orders = fact.where("invoice_id is not null").select(*TRACK_KEYS, "invoice_id").distinct()
+    out = events.unionByName(orders, allowMissingColumns=True).groupBy(*TRACK_KEYS).agg(
         F.min("event_date").alias("first_event_date"),
         F.max("event_date").alias("last_event_date"),
-        F.count(F.lit(1)).alias("total_events"),
-        F.count_distinct("invoice_id").alias("total_orders"),
+        F.count("event").alias("total_events"),
+        F.count("invoice_id").alias("total_orders"),
         exact_sum(F.col("total_amount")).alias("total_revenue"),
         exact_mean(F.col("total_amount")).alias("avg_line_revenue"),
     )

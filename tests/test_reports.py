@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallystar.operators import changes, quality
 from tallystar.plans import affinity, dimensions, reports
@@ -47,6 +49,22 @@ def test_user_dimension_takes_country_and_city_from_different_rows(fact):
     assert (got[2].country, got[2].is_trial_user, got[None].total_spend) == (None, None, 8.0)
 
 
+def test_track_dimension_counts_each_order_once(fact):
+    again = fact.where("invoice_id = 13").withColumn("total_amount", F.lit(None).cast("double"))
+    got = {(r.track_id, r.album_id): r for r in dimensions.dim_track(fact.unionByName(again)).collect()}
+    assert set(got) == {(5, 50), (5, 51), (6, 60)}
+    one = got[5, 50]
+    assert (one.total_events, one.total_orders, one.total_revenue, one.avg_line_revenue) == (3, 2, 2.5, 1.25)
+    assert (one.first_event_date, one.last_event_date) == (JAN, FEB)
+
+
+@pytest.mark.parametrize("dimension", [dimensions.dim_user, dimensions.dim_track])
+def test_orders_are_counted_from_ids_alone(fact, capsys, dimension):
+    dimension(fact).explain()
+    by_invoice = re.findall(r"keys=\[[^\]]*invoice_id[^\]]*\], functions=\[(.*?)\]\)", capsys.readouterr().out)
+    assert by_invoice and not any(by_invoice)
+
+
 def test_revenue_follows_the_country_of_the_user(fact):
     assert rows(reports.revenue_by_month_country(fact)) == [
         (2024, 1, "January", "Peru", 3.0),
