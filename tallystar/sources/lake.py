@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallystar.operators.fingerprint import fingerprint
-from tallystar.session import COMPRESSION, exists, run_concurrently
+from tallystar.session import PARQUET, exists, run_concurrently
 
 RAW = "raw"
 CLEANED = "cleaned"
@@ -39,7 +39,7 @@ def write_snapshot(df: DataFrame, root: str, layer: str, dataset: str, run_date:
     """Write ``df`` as the snapshot of ``dataset`` for ``run_date``, replacing
     only that date. Returns the snapshot's folder."""
     path = snapshot_path(root, layer, dataset, run_date)
-    df.write.mode("overwrite").parquet(path, compression=COMPRESSION)
+    df.write.mode("overwrite").options(**PARQUET).parquet(path)
     return path
 
 
@@ -91,7 +91,7 @@ def publish_changes(spark: SparkSession, source_root: str, destination_root: str
             same = fingerprint(rows) == fingerprint(spark.read.parquet(target))
             status = "unchanged" if same else "changed"
         if status != "unchanged":
-            rows.write.mode("overwrite").parquet(target, compression=COMPRESSION)
+            rows.write.mode("overwrite").options(**PARQUET).parquet(target)
         return rel, status, spark.read.parquet(target).count()
 
     report = run_concurrently([lambda r=r: update(r) for r in snapshot_folders(spark, source)])
@@ -108,7 +108,7 @@ def publish_lake(spark: SparkSession, source_root: str, destination_root: str) -
     def copy(rel: str) -> tuple[str, int]:
         src = f"{source_root.rstrip('/')}/{rel}"
         dst = f"{destination_root.rstrip('/')}/{rel}"
-        spark.read.parquet(src).write.mode("overwrite").parquet(dst, compression=COMPRESSION)
+        spark.read.parquet(src).write.mode("overwrite").options(**PARQUET).parquet(dst)
         return (rel, spark.read.parquet(dst).count())
 
     results = run_concurrently([lambda r=r: copy(r) for r in snapshot_folders(spark, source_root)])

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.session import COMPRESSION, hadoop_path
+from tallystar.session import PARQUET, hadoop_path
 
 UNFINISHED = ".spark-staging-*"
 
@@ -20,7 +20,7 @@ def replace_partitions(df: DataFrame, root: str, column: str) -> None:
     """Replace those partitions of the Parquet folder ``root`` that occur in
     ``column`` of ``df``, which may read the same folder. Others stay unwritten."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column)
-    writer.parquet(root, compression=COMPRESSION)
+    writer.options(**PARQUET).parquet(root)
 
 
 def restore_partitions(spark: SparkSession, root: str) -> list[str]:

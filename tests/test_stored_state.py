@@ -135,3 +135,10 @@ def test_one_pass_loads_the_fact_and_its_rejects(spark, namespace):
         assert [r.event_id for r in fact.collect()] == [1] * rows.count(good)
         assert [tuple(r) for r in rejects.collect()] == [(2, None, "2024-02-30", ["event_date"])] * rows.count(bad)
         assert counts == {"loaded": rows.count(good), "rejected": rows.count(bad)}
+
+
+def test_rising_ids_are_stored_as_differences(spark, tmp_path):
+    folder = lake.write_snapshot(spark.range(0, 400_000, 1, 4), str(tmp_path), lake.RAW, "ids", "2026-07-01")
+    size = sum(os.path.getsize(f"{folder}/{name}") for name in os.listdir(folder) if name.endswith(".parquet"))
+    assert size < 40_000
+    assert spark.read.parquet(folder).agg(F.sum("id")).first()[0] == 399_999 * 200_000
