@@ -8,8 +8,9 @@ Plan shape, chosen for large data:
 
 * The invoice is joined to its customer, and the track to its album and artist,
   before either meets the lines. Left joins chained on the lookup side give the
-  same rows. The lines meet the catalog first, while they hold little more than
-  ids, and the texts of the invoice last, so no shuffle carries these texts.
+  same rows. A small catalog is broadcast, so the lines are shuffled only once, to
+  their invoice. They meet a large one first, while they hold little more than ids,
+  and the texts of the invoice last, so no shuffle carries these texts.
 * The trial flag needs each user's spend over all of that user's rows. Lines are
   summed per invoice and invoices per user, so the flag is known before the
   invoice meets its lines, and the finished rows are neither stored nor shuffled
@@ -33,6 +34,8 @@ from tallystar.session import stored
 DEFAULT_TRIAL_THRESHOLD = 5.0
 PURCHASE = "purchase"
 PRICE_FRAGMENT = "unitprice"
+# Rows up to which the ids of the catalog are sent whole to every executor.
+BROADCAST_TRACKS = 2_000_000
 
 SOURCES = ("invoice_line", "invoice", "store_customer", "track", "album", "artist")
 
@@ -98,23 +101,27 @@ def _catalog(sources: dict[str, DataFrame]) -> DataFrame:
     return tracks_with_artist(sources["track"], sources["album"], sources["artist"])
 
 
-def joined_events(sources: dict[str, DataFrame], buyers: DataFrame | None = None) -> DataFrame:
+def joined_events(
+    sources: dict[str, DataFrame], buyers: DataFrame | None = None, broadcast_catalog: bool = False
+) -> DataFrame:
     """The curated rows before the trial flag: every line with its invoice,
     customer and catalog columns. ``buyers`` are the invoices with their customer,
-    if the caller has them; columns that they have besides come last."""
+    if the caller has them; columns that they have besides come last. With
+    ``broadcast_catalog`` the lines meet their invoice first and then the catalog,
+    without being shuffled again."""
     lines = _checked(sources)["invoice_line"]
     price = resolve_column(lines, PRICE_FRAGMENT)
     buyers = _buyers(sources) if buyers is None else buyers
     own = {"CustomerId": "__customer", "InvoiceDate": "__invoice_ts", "Country": "country", "City": "city"}
     more = [c for c in buyers.columns if c not in (*own, "InvoiceId")]
-    joined = lookup(
-        lines.select("InvoiceLineId", "InvoiceId", "TrackId", F.col(price).alias("__line_price"), "Quantity"),
-        _catalog(sources),
-        "TrackId",
-        "TrackId",
-        {"AlbumId": "album_id", "ArtistId": "artist_id"},
-    )
-    joined = lookup(joined, buyers, "InvoiceId", "InvoiceId", own | {c: c for c in more})
+    joined = lines.select("InvoiceLineId", "InvoiceId", "TrackId", F.col(price).alias("__line_price"), "Quantity")
+    tracks = F.broadcast(_catalog(sources)) if broadcast_catalog else _catalog(sources)
+    lookups = [
+        (tracks, "TrackId", {"AlbumId": "album_id", "ArtistId": "artist_id"}),
+        (buyers, "InvoiceId", own | {c: c for c in more}),
+    ]
+    for table, key, columns in reversed(lookups) if broadcast_catalog else lookups:
+        joined = lookup(joined, table, key, key, columns)
     quantity = with_default(F.col("Quantity"), 1).cast("bigint")
     ts = F.col("__invoice_ts")
     return joined.select(
@@ -188,14 +195,17 @@ def user_events(
     With ``materialize`` the spend per user and the tracks that the catalog
     repeats are written to new folders below ``spark.checkpoint.dir`` (shared by
     all executors). Their sizes are then known when the large joins are planned,
-    and a user with many invoices can be split. Without it Spark plans
-    everything from the sources."""
+    and a user with many invoices can be split. The catalog is counted too: up to
+    ``BROADCAST_TRACKS`` rows are sent to the lines, which needn't be shuffled to find
+    their tracks. Without it Spark plans everything from the sources."""
     spend = _spend_by_customer(_checked(sources), stored if materialize else lambda df, _: df)
     user = F.col("CustomerId").cast("bigint")
     flag = _trial(user, F.col("lifetime_spend"), trial_threshold).alias("is_trial_user")
     buyers = _buyers(sources)
     flagged = buyers.join(spend, user == F.col("user_id"), "left").select(*buyers.columns, flag)
-    events = joined_events(sources, flagged).withColumn("is_trial_user", F.coalesce("is_trial_user", F.lit(False)))
+    small = materialize and _catalog(sources).count() <= BROADCAST_TRACKS
+    events = joined_events(sources, flagged, broadcast_catalog=small)
+    events = events.withColumn("is_trial_user", F.coalesce("is_trial_user", F.lit(False)))
     return events.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in USER_EVENTS.fields])
 
 

@@ -48,6 +48,25 @@ def test_materialized_build_gives_the_same_rows(spark):
     assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
 
 
+def test_large_catalog_gives_the_same_rows(spark, monkeypatch):
+    a = curate.user_events(_sources(spark), materialize=True).collect()
+    monkeypatch.setattr(curate, "BROADCAST_TRACKS", 0)
+    b = curate.user_events(_sources(spark), materialize=True).collect()
+    assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
+
+
+def test_lines_are_not_shuffled_to_find_their_tracks(spark, capsys):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        curate.user_events(_sources(spark), materialize=True).explain()
+    finally:
+        spark.conf.set(threshold, before)
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(InvoiceId" in plan and "hashpartitioning(TrackId" not in plan
+
+
 def test_threshold_parameter(spark):
     rows = curate.user_events(_sources(spark), trial_threshold=10.0, materialize=False).collect()
     assert {r.user_id: r.is_trial_user for r in rows} == {7: True, 8: True, None: False}
