@@ -13,8 +13,7 @@ def fingerprint(df: DataFrame) -> str:
     rows nor their split into files matters, while every value and every copy of a
     row does. Null differs from all values, and nulls in different columns differ."""
     columns = sorted(df.columns)
-    nulls = F.concat(F.lit(""), *[F.when(F.col(f"`{c}`").isNull(), "0").otherwise("1") for c in columns])
-    values = [nulls, *[F.col(f"`{c}`") for c in columns]]
+    values = [F.lit(""), *[F.col(f"`{c}`").isNull() for c in columns], *[F.col(f"`{c}`") for c in columns]]
     added = lambda hashed: F.coalesce(F.sum(hashed.cast("decimal(38,0)")), F.lit(0)).cast("string")
     first, second = F.xxhash64(*values), F.xxhash64(F.lit("second"), *values[::-1])
     layout = ",".join(f"{c}:{df.schema[c].dataType.simpleString()}" for c in columns)

@@ -123,7 +123,7 @@ def joined_events(
     for table, key, columns in reversed(lookups) if broadcast_catalog else lookups:
         joined = lookup(joined, table, key, key, columns)
     quantity = with_default(F.col("Quantity"), 1).cast("bigint")
-    ts = F.col("__invoice_ts")
+    moment = format_timestamp_text(F.col("__invoice_ts"))
     return joined.select(
         F.col("InvoiceLineId").cast("bigint").alias("event_id"),
         F.col("__customer").cast("bigint").alias("user_id"),
@@ -135,8 +135,8 @@ def joined_events(
         quantity.alias("quantity"),
         line_amount(quantity, F.col("__line_price")).alias("total_amount"),
         F.col("InvoiceId").cast("bigint").alias("invoice_id"),
-        format_timestamp_text(ts).alias("invoice_date"),
-        format_date_text(ts).alias("event_date"),
+        moment.alias("invoice_date"),
+        F.substring(moment, 1, 10).alias("event_date"),
         F.col("country"),
         F.col("city"),
         composite_key(F.col("InvoiceId"), F.col("__customer")).alias("session_id"),

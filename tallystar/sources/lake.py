@@ -78,8 +78,8 @@ def publish_changes(spark: SparkSession, source_root: str, destination_root: str
     """Copy the snapshots below ``source_root`` that ``destination_root`` lacks or
     holds with other rows, and write nothing else there.
 
-    Snapshots are compared by a fingerprint of their rows, for which both sides
-    are read once. Returns path, status (new, changed or unchanged) and rows, the
+    Snapshots of equal length are compared by a fingerprint of their rows, for which
+    both sides are read once. Returns path, status (new, changed or unchanged) and rows, the
     destination's row count afterwards."""
     source, destination = source_root.rstrip("/"), destination_root.rstrip("/")
     published = set(snapshot_folders(spark, destination)) if exists(spark, destination) else set()
@@ -88,7 +88,8 @@ def publish_changes(spark: SparkSession, source_root: str, destination_root: str
         rows, target = spark.read.parquet(f"{source}/{rel}"), f"{destination}/{rel}"
         status = "new"
         if rel in published:
-            same = fingerprint(rows) == fingerprint(spark.read.parquet(target))
+            held = spark.read.parquet(target)
+            same = rows.count() == held.count() and fingerprint(rows) == fingerprint(held)
             status = "unchanged" if same else "changed"
         if status != "unchanged":
             rows.write.mode("overwrite").options(**PARQUET).parquet(target)

@@ -75,6 +75,14 @@ def test_only_new_and_changed_snapshots_are_published(spark, tmp_path):
     assert {status for status, _ in report().values()} == {"unchanged"}
 
 
+def test_snapshots_of_other_lengths_are_changed_without_comparing_rows(spark, tmp_path, monkeypatch):
+    root, copy = str(tmp_path / "lake"), str(tmp_path / "copy")
+    for folder, rows in ((root, 10), (copy, 9)):
+        lake.write_snapshot(spark.range(rows), folder, "raw", "a", "2026-07-01")
+    monkeypatch.setattr(lake, "fingerprint", lambda _: pytest.fail("rows were read"))
+    assert [(r.status, r.rows) for r in lake.publish_changes(spark, root, copy).collect()] == [("changed", 10)]
+
+
 def test_history_gives_back_every_snapshot(spark, tmp_path):
     root = str(tmp_path)
     layout = "CustomerId long, Country string, City string, SupportRepId long, Phone string"
