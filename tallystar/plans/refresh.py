@@ -199,7 +199,7 @@ def publish_reports(spark: SparkSession, namespace: str) -> DataFrame:
         "top_users": (reports.top_users(users), "total_spend"),
         "weekend_revenue": (reports.weekend_revenue(fact), "revenue"),
         "top_tracks": (reports.top_tracks(tracks), "total_revenue"),
-        "monthly_track_revenue": (reports.monthly_track_revenue(fact), "revenue"),
+        "monthly_track_revenue": (reports.monthly_track_revenue(fact, tracks), "revenue"),
     }
 
     def publish(name: str, report: DataFrame, revenue: str) -> tuple[str, int, float | None]:

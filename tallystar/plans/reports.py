@@ -93,25 +93,30 @@ def top_tracks(dim_track: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     )
 
 
-def monthly_track_revenue_rows(fact: DataFrame) -> DataFrame:
+def monthly_track_revenue_rows(fact: DataFrame, dim_track: DataFrame | None = None) -> DataFrame:
     """The rows of ``monthly_track_revenue`` without its ordering, for plans
     that rank or aggregate them further and need no global sort.
 
     A fact row counts once for every row its track has in the track dimension,
     that is, for every album and artist the track was sold under. The sums per
-    track are therefore multiplied by the number of those listings."""
-    sums = (
-        fact.where(F.col("track_id").isNotNull())
-        .groupBy(*TRACK_KEYS, F.year("event_date").alias("year"), F.month("event_date").alias("month"))
-        .agg(_money_sum().alias("revenue"))
-    )
-    listings = F.size(F.collect_set(F.struct("album_id", "artist_id")).over(Window.partitionBy("track_id")))
-    monthly = (
-        sums.withColumn("listings", listings)
-        .where(F.col("year").isNotNull())
-        .groupBy("year", "month", "track_id", "listings")
-        .agg(F.sum("revenue").alias("revenue"))
-    )
+    track are therefore multiplied by the number of those listings. They are read
+    from ``dim_track``, if it is stored; few tracks have several, so the sums needn't
+    be shuffled again to find them."""
+    sold = fact.where(F.col("track_id").isNotNull())
+    month = [F.year("event_date").alias("year"), F.month("event_date").alias("month")]
+    if dim_track is not None:
+        several = dim_track.groupBy("track_id").agg(F.count(F.lit(1)).alias("listings")).where("listings > 1")
+        sums = dated(sold).groupBy("track_id", *month).agg(_money_sum().alias("revenue"))
+        monthly = sums.join(several, "track_id", "left").withColumn("listings", F.coalesce("listings", F.lit(1)))
+    else:
+        sums = sold.groupBy(*TRACK_KEYS, *month).agg(_money_sum().alias("revenue"))
+        listings = F.size(F.collect_set(F.struct("album_id", "artist_id")).over(Window.partitionBy("track_id")))
+        monthly = (
+            sums.withColumn("listings", listings)
+            .where(F.col("year").isNotNull())
+            .groupBy("year", "month", "track_id", "listings")
+            .agg(F.sum("revenue").alias("revenue"))
+        )
     return monthly.select(
         "year",
         "month",
@@ -120,10 +125,10 @@ def monthly_track_revenue_rows(fact: DataFrame) -> DataFrame:
     )
 
 
-def monthly_track_revenue(fact: DataFrame) -> DataFrame:
+def monthly_track_revenue(fact: DataFrame, dim_track: DataFrame | None = None) -> DataFrame:
     """Revenue of every track sold in each month, with no limit, ordered by
     month, then revenue descending, then track."""
-    return monthly_track_revenue_rows(fact).orderBy(
+    return monthly_track_revenue_rows(fact, dim_track).orderBy(
         "year", "month", F.desc_nulls_last("revenue"), F.asc_nulls_last("track_id")
     )
 

@@ -147,3 +147,10 @@ def test_changes_between_versions_of_a_table(spark):
     ]
     without = newer.drop("Price").where("Id = 2")
     assert rows(changes.row_changes(older.where("Id = 2"), without)) == [(2, "changed", ["Name", "Price"])]
+
+
+def test_stored_tracks_give_the_same_monthly_revenue_without_another_shuffle(fact, capsys):
+    stored = reports.monthly_track_revenue(fact, dimensions.dim_track(fact))
+    assert rows(stored) == rows(reports.monthly_track_revenue(fact)) and len(rows(stored)) == 3
+    stored.explain()
+    assert "Window" not in capsys.readouterr().out

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,3 +151,11 @@ def test_rising_ids_are_stored_as_differences(spark, tmp_path):
     size = sum(os.path.getsize(f"{folder}/{name}") for name in os.listdir(folder) if name.endswith(".parquet"))
     assert size < 40_000
     assert spark.read.parquet(folder).agg(F.sum("id")).first()[0] == 399_999 * 200_000
+
+
+def test_ids_of_orders_are_stored_as_differences(spark, tmp_path):
+    lines = spark.range(0, 400_000, 1, 1).selectExpr("id div 4 as invoice_id")
+    folder = lake.write_snapshot(lines, str(tmp_path), lake.CLEANED, "lines", "2026-07-01")
+    footer = pq.ParquetFile(next(f"{folder}/{n}" for n in os.listdir(folder) if n.endswith(".parquet"))).metadata
+    assert "DELTA_BINARY_PACKED" in footer.row_group(0).column(0).encodings
+    assert not footer.row_group(0).column(0).has_dictionary_page
