@@ -132,6 +132,18 @@ def test_a_load_writes_rows_without_sorting_them_by_kind(spark, data_root, names
     assert list((tmp_path / "tables").rglob("*.parquet")) and not list((tmp_path / "tables").rglob("*=*"))
 
 
+@pytest.mark.parametrize("way", ["staging", "folders"])
+def test_other_loads_do_not_sort_rows_by_kind_either(spark, data_root, namespace, tmp_path, way):
+    staged = read_table(spark, tables_dir(data_root, "odd"), STAGED_EVENTS)
+    if way == "staging":
+        factmod.load_fact_via_staging(spark, staged, namespace)
+    else:
+        staged.write.parquet(str(tmp_path / "staged"))
+        factmod.load_fact_folders(spark, [str(tmp_path / "staged")], namespace)
+    assert spark.table(f"{namespace}.{factmod.REJECT_TABLE}").count() > 0
+    assert list((tmp_path / "tables").rglob("*.parquet")) and not list((tmp_path / "tables").rglob("*=*"))
+
+
 def test_one_pass_loads_the_fact_and_its_rejects(spark, namespace):
     # Made-up rows: the second has an impossible date; there is no invoice_date at all.
     good, bad = (1, "2024-02-29", 2.0), (2, "2024-02-30", 3.0)
